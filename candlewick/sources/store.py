@@ -29,3 +29,39 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def batch_path(root: str, label: str) -> str:
+    return f"{root.rstrip('/')}/batch={label}"
+
+
+def batch_committed(spark: SparkSession, root: str, label: str) -> bool:
+    """True once a batch folder was written completely (Spark's job commit leaves ``_SUCCESS``)."""
+    return exists(spark, f"{batch_path(root, label)}/_SUCCESS")
+
+
+def write_batch(df: DataFrame, root: str, label: str) -> bool:
+    """Write ``df`` as the batch ``label`` of an append-only log, unless that batch is committed already.
+
+    The batch folder is the run ledger: a rerun of the same run finds it and writes nothing, and a
+    run that died before its commit left no ``_SUCCESS`` and is written again (overwriting its debris).
+    Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if batch_committed(spark, root, label):
+        return False
+    df.write.mode("overwrite").parquet(batch_path(root, label))
+    return True
+
+
+def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed batches of a log; an empty frame before the first batch."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
