@@ -11,3 +11,15 @@ The package is organised by layer:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_udfs() -> None:
+    """Serialise this package's functions by value inside pandas UDFs, so executors need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()
