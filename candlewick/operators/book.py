@@ -158,7 +158,10 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf["side"].to_numpy(), pdf["price"].to_numpy(), pdf["size"].to_numpy(), pdf["removal"].to_numpy(),
         pdf["event_time"].to_numpy(), pdf["is_snapshot"].to_numpy(),
     ):
-        if kind == 0:
+        if kind == RESET:
+            book = Book()
+            continue
+        if kind == WRITE:
             book.write(key, side, float(price) if price is not None else float("nan"),
                        float(size) if size is not None else float("nan"), bool(removal))
             continue
@@ -184,36 +187,46 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 WRITE_ARRAY = "array<struct<price_key:string,side:string,price:double,size:double,removal:boolean,_kind:int>>"
+RESET, WRITE, MARK = -1, 0, 1
 
 
-def replay_input(messages: DataFrame) -> DataFrame:
-    """Latched messages cut into snapshot pieces, as level writes (``_kind`` 0) and message markers (1)."""
-    w = Window.partitionBy("conn_id").orderBy("sequence", "position").rowsBetween(Window.unboundedPreceding, 0)
-    with_epoch = messages.withColumn("_epoch", F.max(F.when(F.col("tag") == "i", msg_key())).over(w)).filter(
-        F.col("_epoch").isNotNull()
-    )
-    null_level = F.struct(F.lit(None).cast("string").alias("price_key"), F.lit(None).cast("string").alias("side"),
-                          F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("size"),
-                          F.lit(None).cast("boolean").alias("removal"), F.lit(1).alias("_kind"))
-    snap_writes = F.transform(fr.snapshot_level_structs(F.col("_elems")), lambda l: F.struct(
-        l.getField("price_key").alias("price_key"), l.getField("side").alias("side"), l.getField("price").alias("price"),
-        l.getField("size").alias("size"), F.lit(False).alias("removal"), F.lit(0).alias("_kind")))
+def _write(price_key, side, price, size, removal, kind: int):
+    return F.struct(price_key.alias("price_key"), side.alias("side"), price.alias("price"), size.alias("size"),
+                    removal.alias("removal"), F.lit(kind).alias("_kind"))
+
+
+def message_write_rows(messages: DataFrame) -> DataFrame:
+    """Each message as ordered rows: a snapshot gives a reset and its level writes, a delta its write,
+    and every message ends with a marker row (``_kind`` -1, 0 and 1), after which the top is read."""
+    blank = [F.lit(None).cast(t) for t in ("string", "string", "double", "double", "boolean")]
+    reset = F.array(_write(*blank, RESET))
+    marker = F.array(_write(*blank, MARK))
+    snap_writes = F.transform(fr.snapshot_level_structs(F.col("_elems")), lambda l: _write(
+        l.getField("price_key"), l.getField("side"), l.getField("price"), l.getField("size"), F.lit(False), WRITE))
     d = fr.delta_struct(F.col("_elems"))
-    delta_write = F.array(F.struct(d.getField("price_key").alias("price_key"), d.getField("side").alias("side"),
-                                   d.getField("price").alias("price"), d.getField("size").alias("size"),
-                                   d.getField("removal").alias("removal"), F.lit(0).alias("_kind")))
+    delta_write = F.array(_write(d.getField("price_key"), d.getField("side"), d.getField("price"), d.getField("size"),
+                                 d.getField("removal"), WRITE))
     writes = (
-        F.when(F.col("tag") == "i", snap_writes)
+        F.when(F.col("tag") == "i", F.concat(reset, snap_writes))
         .when(F.col("tag") == "o", delta_write)
         .otherwise(F.array().cast(WRITE_ARRAY))
     )
-    rows = with_epoch.select(
-        "conn_id", "trade_id", "sequence", "position", F.col("received_at").alias("event_time"),
-        (F.col("tag") == "i").alias("is_snapshot"), "_epoch",
-        F.explode(F.concat(writes, F.array(null_level))).alias("_w"),
+    keep = [c for c in messages.columns if c not in ("_elems", "tag")]
+    return messages.select(
+        *keep, F.coalesce(F.col("tag") == "i", F.lit(False)).alias("is_snapshot"),
+        F.explode(F.concat(writes, marker)).alias("_w"),
+    ).select(*keep, "is_snapshot", "_w.*")
+
+
+def replay_input(messages: DataFrame) -> DataFrame:
+    """Latched messages cut into snapshot pieces (``_epoch`` = key of the last snapshot), as write rows."""
+    w = Window.partitionBy("conn_id").orderBy("sequence", "position").rowsBetween(Window.unboundedPreceding, 0)
+    with_epoch = messages.withColumn("_epoch", F.max(F.when(F.col("tag") == "i", msg_key())).over(w)).filter(
+        F.col("_epoch").isNotNull()
     )
-    return rows.select("conn_id", "trade_id", "sequence", "position", "event_time", F.coalesce("is_snapshot", F.lit(False)).alias("is_snapshot"),
-                       "_epoch", "_w.*")
+    rows = message_write_rows(with_epoch.select("conn_id", "trade_id", "sequence", "position", "received_at", "_epoch",
+                                                "tag", "_elems"))
+    return rows.withColumnRenamed("received_at", "event_time")
 
 
 def quotes_with_flags(frames: DataFrame) -> DataFrame:
