@@ -127,3 +127,45 @@ def close(a, b) -> bool:
     if isinstance(a, float):
         return b is not None and math.isclose(a, b, rel_tol=1e-12, abs_tol=0)
     return a == b
+
+
+def live_quotes(frames: pd.DataFrame):
+    """Quotes of the live rule: frames in received order, a frame not above the last applied sequence dropped."""
+    out = []
+    rows = sorted(frames.itertuples(index=False), key=lambda r: (r.conn_id, r.received_at))
+    by_conn = {}
+    for r in rows:
+        by_conn.setdefault(r.conn_id, []).append(r)
+    for conn, rs in by_conn.items():
+        parsed = []
+        for r in rs:
+            c = classify(r.body)
+            if c is None or c == "hb":
+                continue
+            parsed.append((r.received_at, c[1], c[0], c[2], r.trade_id))
+        parsed.sort(key=lambda x: (x[0], x[1]))
+        channel, last, book, seen = None, None, {}, False
+        for t, seq, ch, msgs, trade in parsed:
+            if channel is None:
+                channel = ch
+            if ch != channel:
+                continue
+            if last is not None and seq <= last:
+                continue
+            last = seq
+            for pos, m in enumerate(msgs):
+                tag = _text(m[0]) if isinstance(m, list) and m else None
+                if tag == "i":
+                    ob = m[1]["orderBook"]
+                    book = {k: ("ask", float(k), float(v)) for k, v in ob[0].items()}
+                    book.update({k: ("bid", float(k), float(v)) for k, v in ob[1].items()})
+                    seen = True
+                elif tag == "o" and seen:
+                    size = float(m[3])
+                    if size < EPS:
+                        book.pop(m[2], None)
+                    else:
+                        book[m[2]] = ("bid" if _text(m[1]) == "1" else "ask", float(m[2]), size)
+                if seen:
+                    out.append((conn, trade, seq, pos, t, tag == "i", *Replay.top(book)))
+    return out

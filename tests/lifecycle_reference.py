@@ -15,13 +15,13 @@ def _ts(v):
     return None if v is None or pd.isna(v) else pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
 
 
-def lifecycle(frames: pd.DataFrame, trades: pd.DataFrame, ratchets: pd.DataFrame | None, only=None):
-    """Returns (final rows by id, decisions list) for active trades."""
+def lifecycle(frames: pd.DataFrame, trades: pd.DataFrame, ratchets: pd.DataFrame | None, only=None, stream=None):
+    """Returns (final rows by id, decisions list) for active trades; ``stream`` replaces the batch quotes."""
     rep = Replay(frames)
     conn_first = frames.groupby("conn_id")["received_at"].min().to_dict()
     quotes = {}
     epoch_seen = {}
-    for c, tr, s, p, t, snap, bid, bs, ask, asz in rep.quote_stream():
+    for c, tr, s, p, t, snap, bid, bs, ask, asz in (rep.quote_stream() if stream is None else stream):
         if snap:
             epoch_seen[c] = False
         if bid is None or ask is None:
