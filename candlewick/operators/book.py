@@ -30,10 +30,13 @@ def msg_key():
     return F.struct("sequence", "position")
 
 
-def latches(frames: DataFrame) -> DataFrame:
-    """Per connection: the channel of its earliest-received valid non-heartbeat frame, ties by sequence."""
-    parsed = fr.parse_frames(frames).filter(F.col("channel").isNotNull())
-    return parsed.groupBy("conn_id").agg(
+def latches(dedup: DataFrame) -> DataFrame:
+    """Per connection: the channel of its earliest-received valid non-heartbeat frame, ties by sequence.
+
+    Computed from the de-duplicated frames (their ``received_at`` is the earliest copy's), which are
+    already partitioned by connection, so this aggregate and its join back add no shuffle.
+    """
+    return dedup.groupBy("conn_id").agg(
         F.min_by("channel", F.struct("received_at", "sequence")).alias("channel"),
         F.min_by("trade_id", F.struct("received_at", "sequence")).alias("trade_id"),
         F.min("received_at").alias("first_received"),
@@ -42,47 +45,36 @@ def latches(frames: DataFrame) -> DataFrame:
 
 def latched_messages(frames: DataFrame) -> DataFrame:
     """Messages of each connection's latched channel (other channels belong to no trade)."""
-    messages = fr.message_rows(fr.data_frames(frames))
-    return messages.join(latches(frames).select("conn_id", "channel"), ["conn_id", "channel"], "left_semi")
+    return fr.message_rows(fr.latched_frames(frames))
 
 
 def route_messages(frames: DataFrame) -> DataFrame:
     """Per connection: trade, latched channel, pair of its first snapshot there and its message count."""
-    messages = fr.message_rows(fr.data_frames(frames))
-    latch = latches(frames)
-    mine = messages.join(latch.select("conn_id", "channel"), ["conn_id", "channel"])
+    dedup = fr.data_frames(frames)
+    messages = fr.message_rows(dedup)
+    latch = latches(dedup)
+    mine = fr.with_book_maps(messages.join(latch.select("conn_id", "channel"), ["conn_id", "channel"]))
     stats = mine.groupBy("conn_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.min_by(F.when(F.col("tag") == "i", fr.snapshot_pair(F.col("_elems"))),
-                 F.when(F.col("tag") == "i", msg_key())).alias("pair"),
+        F.min_by(F.col("_pair"), F.when(F.col("tag") == "i", msg_key())).alias("pair"),
     )
     return latch.join(stats, "conn_id", "left").select(
         "conn_id", "trade_id", "channel", "pair", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
     )
 
 
-def level_writes(messages: DataFrame) -> DataFrame:
-    """Every level write: snapshot levels and deltas, with their message key and a removal flag."""
-    snaps = messages.filter(F.col("tag") == "i").select(
-        "conn_id", "sequence", "position", F.explode(fr.snapshot_level_structs(F.col("_elems"))).alias("_l")
-    ).select("conn_id", "sequence", "position", "_l.*", F.lit(False).alias("removal"))
-    deltas = messages.filter(F.col("tag") == "o").select(
-        "conn_id", "sequence", "position", fr.delta_struct(F.col("_elems")).alias("_d")
-    ).select("conn_id", "sequence", "position", "_d.price_key", "_d.side", "_d.price", "_d.size", "_d.removal")
-    return snaps.unionByName(deltas)
-
-
 def book_at(frames: DataFrame) -> DataFrame:
     """The book each connection holds after its last message: one row per live level.
 
-    The last snapshot is a per-connection maximum; the final state of each price key is the last
-    write at or after it (``max_by`` on the message key). Both are aggregates, combined map-side.
+    One pass over the write rows: the last snapshot is a window maximum over the connection (already
+    clustered), and the final state of each price key is the last write at or after it (``max_by``
+    on the message key and the write's place in its message). No replay, no extra shuffle.
     """
-    messages = latched_messages(frames)
-    last_snap = messages.filter(F.col("tag") == "i").groupBy("conn_id").agg(F.max(msg_key()).alias("_snap"))
-    writes = level_writes(messages).join(last_snap, "conn_id").filter(msg_key() >= F.col("_snap"))
+    rows = message_write_rows(latched_messages(frames))
+    last_snap = F.max(F.when(F.col("_kind") == RESET, msg_key())).over(Window.partitionBy("conn_id"))
+    writes = rows.withColumn("_snap", last_snap).filter((F.col("_kind") == WRITE) & (msg_key() >= F.col("_snap")))
     final = writes.groupBy("conn_id", "price_key").agg(
-        F.max_by(F.struct("side", "price", "size", "removal"), msg_key()).alias("_w")
+        F.max_by(F.struct("side", "price", "size", "removal"), F.struct("sequence", "position", "_sub")).alias("_w")
     )
     return final.filter(~F.col("_w.removal")).select("conn_id", "price_key", "_w.side", "_w.price", "_w.size")
 
@@ -147,7 +139,7 @@ class Book:
 
 def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one snapshot-to-snapshot piece of a connection; one output row per message."""
-    pdf = pdf.sort_values(["sequence", "position", "_kind"], kind="stable")
+    pdf = pdf.sort_values(["sequence", "position", "_sub"], kind="stable")
     book = Book()
     out = {c: [] for c in ("sequence", "position", "event_time", "is_snapshot", "bid", "bid_size", "ask", "ask_size",
                            "attempt", "moved")}
@@ -201,7 +193,7 @@ def message_write_rows(messages: DataFrame) -> DataFrame:
     blank = [F.lit(None).cast(t) for t in ("string", "string", "double", "double", "boolean")]
     reset = F.array(_write(*blank, RESET))
     marker = F.array(_write(*blank, MARK))
-    snap_writes = F.transform(fr.snapshot_level_structs(F.col("_elems")), lambda l: _write(
+    snap_writes = F.transform(fr.snapshot_level_structs(), lambda l: _write(
         l.getField("price_key"), l.getField("side"), l.getField("price"), l.getField("size"), F.lit(False), WRITE))
     d = fr.delta_struct(F.col("_elems"))
     delta_write = F.array(_write(d.getField("price_key"), d.getField("side"), d.getField("price"), d.getField("size"),
@@ -212,10 +204,11 @@ def message_write_rows(messages: DataFrame) -> DataFrame:
         .otherwise(F.array().cast(WRITE_ARRAY))
     )
     keep = [c for c in messages.columns if c not in ("_elems", "tag")]
+    messages = fr.with_book_maps(messages)
     return messages.select(
         *keep, F.coalesce(F.col("tag") == "i", F.lit(False)).alias("is_snapshot"),
-        F.explode(F.concat(writes, marker)).alias("_w"),
-    ).select(*keep, "is_snapshot", "_w.*")
+        F.posexplode(F.concat(writes, marker)).alias("_sub", "_w"),
+    ).select(*keep, "is_snapshot", "_sub", "_w.*")
 
 
 def replay_input(messages: DataFrame) -> DataFrame:

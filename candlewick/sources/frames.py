@@ -8,7 +8,7 @@ quarantined rather than failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import params
@@ -21,22 +21,36 @@ _FIRST_INT = rf"^\s*\[\s*{_INT}\s*[,\]]"
 _HEAD = rf"^\s*\[\s*{_INT}\s*,\s*{_INT}\s*,\s*\["
 
 
+_FAST = rf"^\s*\[\s*({_INT})\s*,\s*({_INT})\s*,\s*(\[.*\])\s*\]\s*$"
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Adds ``valid``, ``heartbeat``, ``channel``, ``sequence`` and ``_messages`` (raw message texts)."""
-    arr = F.from_json(F.col("body"), "array<string>")
-    first = arr.getItem(0)
-    is_array = arr.isNotNull() & F.col("body").rlike(r"\]\s*$") & F.col("body").rlike(_FIRST_INT)
-    heartbeat = is_array & (first.try_cast("long") == params.HEARTBEAT_CHANNEL)
-    messages = F.from_json(F.get(arr, 2), "array<string>")
-    framed = is_array & F.col("body").rlike(_HEAD) & messages.isNotNull()
-    valid = F.coalesce(heartbeat | framed, F.lit(False))
+    """Adds ``valid``, ``heartbeat``, ``channel``, ``sequence`` and ``_messages`` (raw message texts).
+
+    The common shape ``[int, int, [...]]`` is split by one regular expression and only the message
+    list is parsed as JSON; anything else (heartbeats, odd spacing or extra elements) takes the
+    general path that parses the whole body.
+    """
+    body = F.col("body")
+    fast_messages = F.from_json(F.regexp_extract(body, _FAST, 3), "array<string>")
+    fast = F.coalesce(body.rlike(_FAST) & fast_messages.isNotNull(), F.lit(False))
+    fast_channel = F.regexp_extract(body, _FAST, 1).try_cast("long")
+    arr = F.from_json(body, "array<string>")
+    first = arr.getItem(0).try_cast("long")
+    is_array = arr.isNotNull() & body.rlike(r"\]\s*$") & body.rlike(_FIRST_INT)
+    slow_messages = F.from_json(F.get(arr, 2), "array<string>")
+    slow_heartbeat = F.coalesce(is_array & (first == params.HEARTBEAT_CHANNEL), F.lit(False))
+    slow_data = F.coalesce(is_array & body.rlike(_HEAD) & slow_messages.isNotNull() & (first != params.HEARTBEAT_CHANNEL),
+                           F.lit(False))
+    heartbeat = F.when(fast, fast_channel == params.HEARTBEAT_CHANNEL).otherwise(slow_heartbeat)
+    data = F.when(fast, fast_channel != params.HEARTBEAT_CHANNEL).otherwise(slow_data)
     return frames.select(
         "*",
-        valid.alias("valid"),
-        F.coalesce(heartbeat, F.lit(False)).alias("heartbeat"),
-        F.when(framed & ~F.coalesce(heartbeat, F.lit(False)), first.try_cast("long")).alias("channel"),
-        F.when(framed & ~F.coalesce(heartbeat, F.lit(False)), F.get(arr, 1).try_cast("long")).alias("sequence"),
-        F.when(framed & ~F.coalesce(heartbeat, F.lit(False)), messages).alias("_messages"),
+        (heartbeat | data).alias("valid"),
+        heartbeat.alias("heartbeat"),
+        F.when(data, F.when(fast, fast_channel).otherwise(first)).alias("channel"),
+        F.when(data, F.when(fast, F.regexp_extract(body, _FAST, 2).try_cast("long")).otherwise(F.get(arr, 1).try_cast("long"))).alias("sequence"),
+        F.when(data, F.when(fast, fast_messages).otherwise(slow_messages)).alias("_messages"),
     )
 
 
@@ -52,19 +66,28 @@ def data_frames(frames: DataFrame, cluster: bool = True) -> DataFrame:
     channel latch and the per-connection replay downstream then all run in those partitions, so the
     frame table crosses the network once.
     """
-    parsed = parse_frames(frames).filter(F.col("channel").isNotNull())
     if cluster:
-        parsed = parsed.repartition("conn_id")
+        frames = frames.repartition("conn_id")
+    parsed = parse_frames(frames)
+    w = Window.partitionBy(*FRAME_KEY).orderBy("received_at")
+    # Filtering on ``valid``/``heartbeat`` (not window keys) after the window keeps the filter from being
+    # pushed below the parsing projection, where it would parse every body a second time.
     return (
-        parsed.groupBy(*FRAME_KEY)
-        .agg(
-            F.min("received_at").alias("received_at"),
-            F.min_by(F.struct("trade_id", "_messages"), "received_at").alias("_f"),
-        )
-        .select(*FRAME_KEY, "received_at", "_f.trade_id", "_f._messages")
+        parsed.withColumn("_copy", F.row_number().over(w))
+        .filter((F.col("_copy") == 1) & F.col("valid") & ~F.col("heartbeat"))
+        .select(*FRAME_KEY, "received_at", "trade_id", "_messages")
     )
 
 
+def latched_frames(frames: DataFrame) -> DataFrame:
+    """De-duplicated frames of each connection's latched channel: the channel of its earliest-received
+    valid non-heartbeat frame (ties by sequence). The latch is a window over the connection, which the
+    de-duplication has already clustered and sorted, so it adds neither a shuffle nor a sort."""
+    dedup = data_frames(frames)
+    latch = F.min_by(F.col("channel"), F.struct("received_at", "sequence")).over(Window.partitionBy("conn_id"))
+    return dedup.withColumn("_latch", latch).filter(F.col("channel") == F.col("_latch")).drop("_latch")
+
+
 def message_rows(dedup: DataFrame) -> DataFrame:
     """One row per message: position in its frame, tag and the message's elements as raw texts."""
     exploded = dedup.select(
@@ -83,25 +106,32 @@ def book_messages(frames: DataFrame) -> DataFrame:
     return message_rows(data_frames(frames)).drop("_elems")
 
 
-def _book_maps(elems: Column):
-    snap = F.from_json(F.get(elems, 1), "struct<currencyPair:string,orderBook:array<string>>")
-    asks = F.from_json(F.get(snap.getField("orderBook"), 0), "map<string,string>")
-    bids = F.from_json(F.get(snap.getField("orderBook"), 1), "map<string,string>")
-    return snap.getField("currencyPair"), asks, bids
+def with_book_maps(messages: DataFrame) -> DataFrame:
+    """Adds ``_pair``, ``_asks`` and ``_bids`` (price text to size text) for snapshot messages.
 
+    The maps are parsed once into columns, so the level expressions below refer to columns rather
+    than re-parsing JSON inside their lambdas.
+    """
+    snap = F.from_json(F.get(F.col("_elems"), 1), "struct<currencyPair:string,orderBook:array<string>>")
+    is_snap = F.col("tag") == "i"
+    with_snap = messages.withColumn("_snap", F.when(is_snap, snap))
+    book = F.col("_snap").getField("orderBook")
+    empty = F.create_map().cast("map<string,string>")
+    return (
+        with_snap.withColumn("_pair", F.col("_snap").getField("currencyPair"))
+        .withColumn("_asks", F.coalesce(F.from_json(F.get(book, 0), "map<string,string>"), empty))
+        .withColumn("_bids", F.coalesce(F.from_json(F.get(book, 1), "map<string,string>"), empty))
+        .drop("_snap")
+    )
 
-def snapshot_level_structs(elems: Column) -> Column:
-    """Array of ``struct<price_key, side, price, size>`` of a snapshot: asks first, bids second.
 
-    A price text in both maps is one bid level with the bid size; zero sizes are kept.
-    """
-    _, asks, bids = _book_maps(elems)
-    only_asks = F.map_filter(F.coalesce(asks, F.create_map().cast("map<string,string>")),
-                             lambda k, v: ~F.coalesce(F.map_contains_key(bids, k), F.lit(False)))
+def snapshot_level_structs() -> Column:
+    """Array of ``struct<price_key, side, price, size>`` of a snapshot (after ``with_book_maps``):
+    all asks, then all bids. Applied in order, a price text present in both maps ends as the bid."""
 
     def levels(m, side):
         return F.transform(
-            F.map_entries(F.coalesce(m, F.create_map().cast("map<string,string>"))),
+            F.map_entries(m),
             lambda e: F.struct(
                 e.getField("key").alias("price_key"),
                 F.lit(side).alias("side"),
@@ -110,20 +140,19 @@ def snapshot_level_structs(elems: Column) -> Column:
             ),
         )
 
-    return F.concat(levels(only_asks, "ask"), levels(bids, "bid"))
-
-
-def snapshot_pair(elems: Column) -> Column:
-    return _book_maps(elems)[0]
+    return F.concat(levels(F.col("_asks"), "ask"), levels(F.col("_bids"), "bid"))
 
 
 def snapshot_levels(messages: DataFrame) -> DataFrame:
     """One row per price level of every snapshot message."""
-    snaps = messages.filter(F.col("tag") == "i")
-    return snaps.select(
-        "conn_id", "sequence", "position", snapshot_pair(F.col("_elems")).alias("pair"),
-        F.explode(snapshot_level_structs(F.col("_elems"))).alias("_l"),
-    ).select("conn_id", "sequence", "position", "pair", "_l.price_key", "_l.side", "_l.price", "_l.size")
+    snaps = with_book_maps(messages.filter(F.col("tag") == "i"))
+    levels = snaps.select(
+        "conn_id", "sequence", "position", F.col("_pair").alias("pair"),
+        F.posexplode(snapshot_level_structs()).alias("_sub", "_l"),
+    )
+    one = levels.groupBy("conn_id", "sequence", "position", "pair", F.col("_l.price_key").alias("price_key")).agg(
+        F.max_by(F.col("_l"), F.col("_sub")).alias("_l"))
+    return one.select("conn_id", "sequence", "position", "pair", "price_key", "_l.side", "_l.price", "_l.size")
 
 
 def delta_struct(elems: Column) -> Column:
