@@ -61,17 +61,17 @@ def rank_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def _seeded_shortlist(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     store_dir = new_store(spark, name)
     path = pr.shortlist_path(store_dir)
-    store.append(load(spark, data_dir, "shortlist"), path)
+    store.replace(load(spark, data_dir, "shortlist"), path)
     return store_dir, path
 
 
 def shortlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the hand-picked entries to a copy of the shortlist and read the table back."""
     _, path = _seeded_shortlist(spark, data_dir, "shortlist_add")
-    current = spark.read.schema(schemas.SHORTLIST).parquet(path)
+    current = store.read_latest(spark, path, schemas.SHORTLIST)
     added = osl.shortlist_add(current, osl.hand_picked(spark, HAND_PICKED, d.RUN_TIME))
-    store.replace(added, path, reads_target=True)
-    return spark.read.schema(schemas.SHORTLIST).parquet(path)
+    store.replace(added, path)
+    return store.read_latest(spark, path, schemas.SHORTLIST)
 
 
 def shortlist_drain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,17 +49,16 @@ def latched_messages(frames: DataFrame) -> DataFrame:
 
 
 def route_messages(frames: DataFrame) -> DataFrame:
-    """Per connection: trade, latched channel, pair of its first snapshot there and its message count."""
-    dedup = fr.data_frames(frames)
-    messages = fr.message_rows(dedup)
-    latch = latches(dedup)
-    mine = fr.with_book_maps(messages.join(latch.select("conn_id", "channel"), ["conn_id", "channel"]))
-    stats = mine.groupBy("conn_id").agg(
-        F.count(F.lit(1)).alias("messages"),
+    """Per connection: trade, latched channel, pair of its first snapshot there and its message count.
+
+    One pass over the latched messages, aggregated per connection in the partitions of the frame shuffle.
+    """
+    mine = fr.with_book_maps(latched_messages(frames))
+    return mine.groupBy("conn_id").agg(
+        F.min_by("trade_id", F.struct("received_at", "sequence")).alias("trade_id"),
+        F.first("channel").alias("channel"),
         F.min_by(F.col("_pair"), F.when(F.col("tag") == "i", msg_key())).alias("pair"),
-    )
-    return latch.join(stats, "conn_id", "left").select(
-        "conn_id", "trade_id", "channel", "pair", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
+        F.count(F.lit(1)).cast("long").alias("messages"),
     )
 
 

@@ -40,15 +40,50 @@ def drop_repeated_timestamps(df: DataFrame, keys=SERIES_KEY) -> DataFrame:
     return df.withColumn("_prev_ts", prev).filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("timestamp"))).drop("_prev_ts")
 
 
+def chunked_rows(df: DataFrame, preceding: int, chunk_rows: int, keys=SERIES_KEY,
+                 bucket_seconds: int = 86_400) -> DataFrame:
+    """One row per series and timestamp, numbered ``_idx`` 0.. in time order and cut into chunks of
+    ``chunk_rows`` rows, each chunk also holding the ``preceding`` rows before it (``_own`` false).
+
+    Exact and skew-proof: repeats are removed by an aggregate on the full key, rows are numbered
+    within one-day buckets and shifted by the counts of earlier buckets (a window over a few rows
+    per day), and the halo copies let every chunk evaluate its frames alone. However long one
+    series is, no task holds more than ``chunk_rows + preceding`` of its rows.
+    """
+    if chunk_rows <= preceding:
+        raise ValueError("chunk_rows must exceed the longest frame")
+    from candlewick.operators.candles import distinct_keys
+
+    rows = distinct_keys(df).withColumn("_b", F.floor(F.unix_seconds("timestamp") / bucket_seconds))
+    counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*keys, "_b", F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    ).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("timestamp"))
+    numbered = rows.withColumn("_local", local).join(offsets, [*keys, "_b"]).withColumn(
+        "_idx", F.col("_off") + F.col("_local") - 1).drop("_b", "_local", "_off")
+    own = F.floor(F.col("_idx") / chunk_rows)
+    halo = (F.col("_idx") % chunk_rows) >= (chunk_rows - preceding)
+    copies = F.when(halo, F.array(own, own + 1)).otherwise(F.array(own))
+    return numbered.select("*", F.explode(copies).alias("_chunk")).withColumn("_own", F.col("_chunk") == own)
+
+
 def series_indicators(df: DataFrame, means: dict[str, int] | None = None, notional: dict[str, int] | None = None,
-                      volatility: dict[str, int] | None = None, keys=SERIES_KEY) -> DataFrame:
+                      volatility: dict[str, int] | None = None, keys=SERIES_KEY, chunk_rows: int | None = None) -> DataFrame:
     """Every distinct row of every series with trailing indicators.
 
     ``means`` maps an output name to a preceding-row count for the mean of non-null ``average``;
     ``notional`` to the sum of ``volume * average``; ``volatility`` to the max of ``(high - low) / low``.
+    With ``chunk_rows`` each series is cut into chunks (``chunked_rows``) so a very long series is
+    spread over many tasks; without it one window partition per series is used (one shuffle).
     """
-    rows = drop_repeated_timestamps(df, keys)
-    w = Window.partitionBy(*keys).orderBy("timestamp")
+    frames = list((means or {}).values()) + list((notional or {}).values()) + list((volatility or {}).values())
+    if chunk_rows is not None:
+        rows = chunked_rows(df, max(frames), chunk_rows, keys)
+        w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
+    else:
+        rows = drop_repeated_timestamps(df, keys)
+        w = Window.partitionBy(*keys).orderBy("timestamp")
     cols = []
     for name, n in (means or {}).items():
         cols.append(F.avg(F.col("average").cast("double")).over(w.rowsBetween(-n, 0)).alias(name))
@@ -56,7 +91,14 @@ def series_indicators(df: DataFrame, means: dict[str, int] | None = None, notion
         cols.append(F.sum(_notional()).over(w.rowsBetween(-n, 0)).alias(name))
     for name, n in (volatility or {}).items():
         cols.append(F.max(_range()).over(w.rowsBetween(-n, 0)).alias(name))
-    return rows.select("*", *cols)
+    out = rows.select("*", *cols)
+    if chunk_rows is not None:
+        out = out.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
+    return out
+
+
+# Rows per chunk of the every-row indicator jobs: far above any frame, small enough for one task.
+CHUNK_ROWS = 250_000
 
 
 def newest_rows(df: DataFrame, n: int, keys=SERIES_KEY) -> DataFrame:
@@ -107,17 +149,17 @@ REPORT_VOLATILITY = {"volatility": params.MA_MED}
 
 def moving_averages(series: DataFrame) -> DataFrame:
     """Short, medium and long trailing means of ``average`` for every row: quote, timestamp, ma_short, ma_med, ma_long."""
-    return series_indicators(series, means=SCREEN_MEANS).select("quote", "timestamp", *SCREEN_MEANS)
+    return series_indicators(series, means=SCREEN_MEANS, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", *SCREEN_MEANS)
 
 
 def rolling_notional(series: DataFrame) -> DataFrame:
     """Trailing 31-row sum of ``volume * average`` for every row."""
-    return series_indicators(series, notional=SCREEN_NOTIONAL).select("quote", "timestamp", "base_volume_med")
+    return series_indicators(series, notional=SCREEN_NOTIONAL, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", "base_volume_med")
 
 
 def rolling_volatility(series: DataFrame) -> DataFrame:
     """Trailing 31-row maximum of the relative bar range for every row."""
-    return series_indicators(series, volatility=SCREEN_VOLATILITY).select("quote", "timestamp", "volatility_med")
+    return series_indicators(series, volatility=SCREEN_VOLATILITY, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", "volatility_med")
 
 
 def screen_indicators(series: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ def drain_shortlist(spark: SparkSession, path: str) -> DataFrame:
     """Read the whole shortlist in ranking order and remove every entry read.
 
     The read set is checkpointed first, so the rows returned are exactly the rows removed; entries
-    written to the table during the run (not in the read set) stay.
+    written to the table during the run (not in the read set) stay in the next version.
     """
-    read = ranked(spark.read.schema(schemas.SHORTLIST).parquet(path), "position").checkpoint(eager=True)
-    remaining = spark.read.schema(schemas.SHORTLIST).parquet(path).join(read.select("quote"), "quote", "left_anti")
-    store.replace(remaining, path, reads_target=True)
+    read = ranked(store.read_latest(spark, path, None), "position").checkpoint(eager=True)
+    remaining = store.read_latest(spark, path, None).join(read.select("quote"), "quote", "left_anti")
+    store.replace(remaining, path)
     return read
 
 

@@ -1,5 +1,12 @@
-"""Table writers. Plain Parquet folders: appends are new files, replaces are overwrites of a
-folder that the writing plan does not read (the plan is checkpointed first when it would)."""
+"""Table writers over plain Parquet folders. Nothing is ever deleted or overwritten:
+
+* an append adds files to a folder;
+* a replace writes a new numbered version folder, and readers take the newest committed one;
+* a batch is one folder named by its run, written once; its ``_SUCCESS`` marker is the run ledger.
+
+Spark's job commit moves files into place only when the whole write succeeded, so a failed write
+leaves nothing that readers see, and a retried run simply writes again.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +17,36 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace(df: DataFrame, path: str, reads_target: bool = False) -> None:
-    """Overwrite the table at ``path`` with ``df``.
-
-    When ``df`` is computed from the same folder, its lineage is cut with an eager
-    ``checkpoint()`` into the shared checkpoint folder before the old files are removed.
-    """
-    if reads_target:
-        df = df.checkpoint(eager=True)
-    df.write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def replace(df: DataFrame, root: str) -> str:
+    """Make ``df`` the table at ``root`` by writing the next version folder; earlier versions stay."""
+    spark = df.sparkSession
+    versions = _versions(spark, root)
+    path = f"{root.rstrip('/')}/version={(versions[-1] + 1) if versions else 1:06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table folder, or an empty frame of ``schema`` when nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version of a replaced table; empty before the first one."""
+    versions = _versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    path = f"{root.rstrip('/')}/version={versions[-1]:06d}"
+    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -50,13 +68,12 @@ def write_batch(df: DataFrame, root: str, label: str) -> bool:
     """Write ``df`` as the batch ``label`` of an append-only log, unless that batch is committed already.
 
     The batch folder is the run ledger: a rerun of the same run finds it and writes nothing, and a
-    run that died before its commit left no ``_SUCCESS`` and is written again (overwriting its debris).
-    Returns whether it wrote.
+    run that died before its commit left nothing visible and is written again. Returns whether it wrote.
     """
     spark = df.sparkSession
     if batch_committed(spark, root, label):
         return False
-    df.write.mode("overwrite").parquet(batch_path(root, label))
+    df.write.mode("append").parquet(batch_path(root, label))
     return True
 
 

@@ -43,3 +43,25 @@ def test_screen_job_matches_sql(spark, sf_dir, name):
                                   "liquid_by_volume", "latest_moving_averages", "candle_history", "shortlist_history"])
 def test_screen_job_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(js, name)(spark, odd_dir), sql_for(name), odd_dir, KEYS[name], rel=1e-5)
+
+
+def test_chunked_windows_equal_one_partition(spark, sf_dir):
+    """Cutting series into small chunks with a halo gives exactly the single-partition frames."""
+    from candlewick import params
+    from candlewick.jobs import defaults as d
+    from candlewick.operators import indicators as ind
+    from candlewick.operators.candles import select_series
+    from candlewick.sources.tables import load
+
+    from candlewick.operators.candles import distinct_keys
+
+    # Repeated keys whose rows differ may resolve to either row; fix one choice so both plans see it.
+    series = distinct_keys(select_series(load(spark, sf_dir, "candles"), params.BASE, params.PERIOD, d.RUN_TIME)).checkpoint()
+    specs = dict(means=ind.SCREEN_MEANS, notional=ind.SCREEN_NOTIONAL, volatility=ind.SCREEN_VOLATILITY)
+    cols = ["quote", "timestamp", "ma_short", "ma_med", "ma_long", "base_volume_med", "volatility_med"]
+    whole = sorted(tuple(r) for r in ind.series_indicators(series, **specs).select(*cols).collect())
+    chunked = sorted(tuple(r) for r in ind.series_indicators(series, chunk_rows=257, **specs).select(*cols).collect())
+    assert len(whole) == len(chunked)
+    for a, b in zip(whole, chunked):
+        assert a[:2] == b[:2]
+        assert all((x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(a[2:], b[2:]))

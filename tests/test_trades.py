@@ -75,12 +75,12 @@ def test_select_trades_drains_and_admits(spark, sf_dir, tmp_path):
     from candlewick.plans import selection as ps
 
     path = str(tmp_path / "shortlist")
-    store.append(spark.read.parquet(os.path.join(sf_dir, "shortlist.parquet")), path)
+    store.replace(spark.read.parquet(os.path.join(sf_dir, "shortlist.parquet")), path)
     trades = spark.read.schema(schemas.TRADES).parquet(os.path.join(sf_dir, "trades.parquet"))
     got = ps.select_trades(spark, path, trades, d.RUN_TIME, str(tmp_path))
     admitted = {r["quote"] for r in jt.admit_candidates(spark, sf_dir).collect()}
     assert {r["quote"] for r in got.collect()} == admitted
-    assert spark.read.parquet(path).count() == 0
+    assert store.read_latest(spark, path, None).count() == 0
     now = jt.ot.active_trades(pr.tl.current_trades(spark, trades, str(tmp_path)))
     assert {r["quote"] for r in now.collect()} >= admitted
 
