@@ -74,16 +74,49 @@ def series_indicators(df: DataFrame, means: dict[str, int] | None = None, notion
 
     ``means`` maps an output name to a preceding-row count for the mean of non-null ``average``;
     ``notional`` to the sum of ``volume * average``; ``volatility`` to the max of ``(high - low) / low``.
-    With ``chunk_rows`` each series is cut into chunks (``chunked_rows``) so a very long series is
-    spread over many tasks; without it one window partition per series is used (one shuffle).
+    Without ``chunk_rows`` one window partition per series is used (one shuffle). With it, series
+    longer than ``chunk_rows`` are cut into chunks (``chunked_rows``) and spread over many tasks,
+    while the others keep the single window; finding them costs one small aggregate.
     """
     frames = list((means or {}).values()) + list((notional or {}).values()) + list((volatility or {}).values())
-    if chunk_rows is not None:
-        rows = chunked_rows(df, max(frames), chunk_rows, keys)
-        w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
-    else:
-        rows = drop_repeated_timestamps(df, keys)
-        w = Window.partitionBy(*keys).orderBy("timestamp")
+    if chunk_rows is None:
+        return _indicators(drop_repeated_timestamps(df, keys), Window.partitionBy(*keys).orderBy("timestamp"),
+                           means, notional, volatility)
+    hot = long_series(df, chunk_rows, keys)
+    if hot is None:
+        return series_indicators(df, means, notional, volatility, keys)
+    if hot is ALL_SERIES:
+        chunks = chunked_rows(df, max(frames), chunk_rows, keys)
+        out = _indicators(chunks, Window.partitionBy(*keys, "_chunk").orderBy("_idx"), means, notional, volatility)
+        return out.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
+    chunks = chunked_rows(df.join(F.broadcast(hot), keys, "left_semi"), max(frames), chunk_rows, keys)
+    long_part = _indicators(chunks, Window.partitionBy(*keys, "_chunk").orderBy("_idx"), means, notional, volatility)
+    long_part = long_part.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
+    rest = series_indicators(df.join(F.broadcast(hot), keys, "left_anti"), means, notional, volatility, keys)
+    return rest.unionByName(long_part)
+
+
+MAX_LISTED_SERIES = 10_000
+ALL_SERIES = "all"
+
+
+def long_series(df: DataFrame, chunk_rows: int, keys=SERIES_KEY):
+    """The series with more than ``chunk_rows`` rows as a small DataFrame, None when there are none,
+    or ``ALL_SERIES`` when there are more than ``MAX_LISTED_SERIES`` (then every series is chunked).
+
+    One aggregate, combined map-side; the list that is broadcast never exceeds ``MAX_LISTED_SERIES`` rows.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    listed = counts.filter(F.col("_n") > chunk_rows).select(*keys).limit(MAX_LISTED_SERIES + 1).collect()
+    if not listed:
+        return None
+    spark = df.sparkSession
+    if len(listed) > MAX_LISTED_SERIES:
+        return ALL_SERIES
+    return spark.createDataFrame(listed, df.select(*keys).schema)
+
+
+def _indicators(rows: DataFrame, w, means, notional, volatility) -> DataFrame:
     cols = []
     for name, n in (means or {}).items():
         cols.append(F.avg(F.col("average").cast("double")).over(w.rowsBetween(-n, 0)).alias(name))
@@ -91,10 +124,7 @@ def series_indicators(df: DataFrame, means: dict[str, int] | None = None, notion
         cols.append(F.sum(_notional()).over(w.rowsBetween(-n, 0)).alias(name))
     for name, n in (volatility or {}).items():
         cols.append(F.max(_range()).over(w.rowsBetween(-n, 0)).alias(name))
-    out = rows.select("*", *cols)
-    if chunk_rows is not None:
-        out = out.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
-    return out
+    return rows.select("*", *cols)
 
 
 # Rows per chunk of the every-row indicator jobs: far above any frame, small enough for one task.
