@@ -138,43 +138,51 @@ class Book:
 
 def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one snapshot-to-snapshot piece of a connection; one output row per message."""
-    pdf = pdf.sort_values(["sequence", "position", "_sub"], kind="stable")
+    seq = pdf["sequence"].to_numpy()
+    pos = pdf["position"].to_numpy()
+    order = np.lexsort((pdf["_sub"].to_numpy(), pos, seq))
+    kind = pdf["_kind"].to_numpy()[order]
+    keys = pdf["price_key"].to_numpy()[order]
+    sides = pdf["side"].to_numpy()[order]
+    prices = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    sizes = pdf["size"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    removal = pdf["removal"].to_numpy()[order]
+    marks = np.flatnonzero(kind == MARK)
+    n = len(marks)
+    top = np.full((4, n), np.nan)
+    attempt = np.zeros(n, dtype=bool)
+    moved = np.zeros(n, dtype=bool)
     book = Book()
-    out = {c: [] for c in ("sequence", "position", "event_time", "is_snapshot", "bid", "bid_size", "ask", "ask_size",
-                           "attempt", "moved")}
-    have_two_sided = False
-    last_bid = None
-    for seq, pos, kind, key, side, price, size, removal, t, snap in zip(
-        pdf["sequence"].to_numpy(), pdf["position"].to_numpy(), pdf["_kind"].to_numpy(), pdf["price_key"].to_numpy(),
-        pdf["side"].to_numpy(), pdf["price"].to_numpy(), pdf["size"].to_numpy(), pdf["removal"].to_numpy(),
-        pdf["event_time"].to_numpy(), pdf["is_snapshot"].to_numpy(),
-    ):
-        if kind == RESET:
+    have_two_sided, last_bid, m = False, None, 0
+    for i in range(len(kind)):
+        k = kind[i]
+        if k == WRITE:
+            r = removal[i]
+            book.write(keys[i], sides[i], prices[i], sizes[i], r is not None and r == r and bool(r))
+        elif k == RESET:
             book = Book()
-            continue
-        if kind == WRITE:
-            book.write(key, side, float(price) if price is not None else float("nan"),
-                       float(size) if size is not None else float("nan"), bool(removal))
-            continue
-        bid, bid_size, ask, ask_size = book.top()
-        two = bid is not None and ask is not None
-        attempt = two and not have_two_sided
-        moved = two and (not have_two_sided or bid != last_bid)
-        if two:
-            have_two_sided = True
-            last_bid = bid
-        for c, v in (("sequence", seq), ("position", pos), ("event_time", t), ("is_snapshot", snap), ("bid", bid),
-                     ("bid_size", bid_size), ("ask", ask), ("ask_size", ask_size), ("attempt", attempt), ("moved", moved)):
-            out[c].append(v)
-    res = pd.DataFrame(out)
-    res.insert(0, "trade_id", pdf["trade_id"].iloc[0])
-    res.insert(0, "conn_id", pdf["conn_id"].iloc[0])
-    for c in ("bid", "bid_size", "ask", "ask_size"):
-        res[c] = res[c].astype("float64")
-    res["event_time"] = pd.to_datetime(res["event_time"])
-    res["position"] = res["position"].astype("int32")
-    res["sequence"] = res["sequence"].astype("int64")
-    return res
+        else:
+            bid, bid_size, ask, ask_size = book.top()
+            if bid is not None:
+                top[0, m], top[1, m] = bid, bid_size
+            if ask is not None:
+                top[2, m], top[3, m] = ask, ask_size
+            if bid is not None and ask is not None:
+                attempt[m] = not have_two_sided
+                moved[m] = not have_two_sided or bid != last_bid
+                have_two_sided, last_bid = True, bid
+            m += 1
+    at = order[marks]
+    return pd.DataFrame({
+        "conn_id": np.full(n, pdf["conn_id"].iloc[0], dtype="int64"),
+        "trade_id": pdf["trade_id"].to_numpy()[at].astype("int64"),
+        "sequence": seq[at].astype("int64"),
+        "position": pos[at].astype("int32"),
+        "event_time": pdf["event_time"].to_numpy()[at],
+        "is_snapshot": pdf["is_snapshot"].to_numpy()[at].astype(bool),
+        "bid": top[0], "bid_size": top[1], "ask": top[2], "ask_size": top[3],
+        "attempt": attempt, "moved": moved,
+    })
 
 
 WRITE_ARRAY = "array<struct<price_key:string,side:string,price:double,size:double,removal:boolean,_kind:int>>"
