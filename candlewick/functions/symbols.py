@@ -25,8 +25,3 @@ def is_stablecoin(quote: Column) -> Column:
 def is_excluded(quote: Column) -> Column:
     """Leveraged token or stablecoin; a null symbol counts as excluded."""
     return F.coalesce(is_leveraged(quote) | is_stablecoin(quote), F.lit(True))
-
-
-def pair_name(base: Column, quote: Column) -> Column:
-    """``BASE_QUOTE``: the pricing currency first, the traded asset second."""
-    return F.concat_ws("_", base, quote)

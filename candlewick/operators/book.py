@@ -30,19 +30,6 @@ def msg_key():
     return F.struct("sequence", "position")
 
 
-def latches(dedup: DataFrame) -> DataFrame:
-    """Per connection: the channel of its earliest-received valid non-heartbeat frame, ties by sequence.
-
-    Computed from the de-duplicated frames (their ``received_at`` is the earliest copy's), which are
-    already partitioned by connection, so this aggregate and its join back add no shuffle.
-    """
-    return dedup.groupBy("conn_id").agg(
-        F.min_by("channel", F.struct("received_at", "sequence")).alias("channel"),
-        F.min_by("trade_id", F.struct("received_at", "sequence")).alias("trade_id"),
-        F.min("received_at").alias("first_received"),
-    )
-
-
 def latched_messages(frames: DataFrame) -> DataFrame:
     """Messages of each connection's latched channel (other channels belong to no trade)."""
     return fr.message_rows(fr.latched_frames(frames))
