@@ -20,7 +20,7 @@ MAX_VOLATILITY = 0.02  # ceiling on volatility_med
 LIQUIDITY_FLOOR = 3000.0  # floor of the 24-hour liquidity screens
 DAY_SECONDS = 86_400
 
-STOP_LOSS = 0.005  # a stop sits this far below the reference price: factor 0.995
+STOP_LOSS = 0.005  # a stop sits this far below the price it trails: factor 0.995
 START_ABOVE_TARGET = 0.015  # entry is refused when bid / target exceeds 1.015
 CONSTANT_RISE = 0.0025  # each refresh run raises an active stop by at least this: factor 1.0025
 MAX_SPREAD = 0.0025  # widest spread accepted for entry and for exit

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tests.book_reference import Replay
+from tests.plain_book import Replay
 
 EPS = 1e-10
 F995 = np.float32(0.995)

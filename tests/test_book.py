@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from candlewick.jobs import book as jb
-from tests.book_reference import Replay
+from tests.plain_book import Replay
 from tests.conftest import data_root
 
 
