@@ -1,5 +1,5 @@
 -- Newest 10/30/200-preceding means per quote across all bases and periods.
-WITH s AS (SELECT DISTINCT ON (base, quote, period, timestamp) * FROM candles),
+WITH s AS (SELECT DISTINCT ON (base, quote, period, timestamp) * FROM candles ORDER BY base, quote, period, timestamp, high NULLS FIRST, low NULLS FIRST, open NULLS FIRST, close NULLS FIRST, average NULLS FIRST, volume NULLS FIRST),
 w AS (SELECT base, quote, period, timestamp,
     avg(average::DOUBLE) OVER (PARTITION BY base, quote, period ORDER BY timestamp ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS ma10,
     avg(average::DOUBLE) OVER (PARTITION BY base, quote, period ORDER BY timestamp ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30,

@@ -1,5 +1,5 @@
 -- Rule-by-rule explanation of the screen for every market seen in the lookback.
-WITH s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00'),
+WITH s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00' ORDER BY quote, timestamp, high NULLS FIRST, low NULLS FIRST, open NULLS FIRST, close NULLS FIRST, average NULLS FIRST, volume NULLS FIRST),
 st AS (SELECT quote, max(timestamp) AS last_timestamp, min(average) AS min_average, count(DISTINCT timestamp) AS rows
        FROM s WHERE timestamp > TIMESTAMPTZ '2026-03-12 00:05:00+00' - INTERVAL 180000 SECOND GROUP BY quote),
 w AS (SELECT quote, timestamp, average, volume,

@@ -1,6 +1,6 @@
 -- The production shortlist replayed at every 15-minute run time of the last day, by brute force.
 WITH runs AS (SELECT TIMESTAMPTZ '2026-03-11 00:05:00+00' + to_seconds(k * 900) AS as_of FROM range(97) t(k)),
-s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900),
+s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 ORDER BY quote, timestamp, high NULLS FIRST, low NULLS FIRST, open NULLS FIRST, close NULLS FIRST, average NULLS FIRST, volume NULLS FIRST),
 sr AS (SELECT r.as_of, s.* FROM runs r JOIN s ON s.timestamp <= r.as_of),
 u AS (SELECT as_of, quote FROM sr WHERE timestamp > as_of - INTERVAL 180000 SECOND AND NOT (quote LIKE '%BULL' OR quote LIKE '%BEAR') AND quote NOT IN ('BUSD','DAI','GUSD','PAX','TUSD','USDC','USDD','USDH','USDJ','USDP','USDT') GROUP BY as_of, quote
       HAVING max(timestamp) > as_of - INTERVAL 1800 SECOND AND min(average) > 1e-6 AND count(DISTINCT timestamp) > 195),

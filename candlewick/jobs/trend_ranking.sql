@@ -1,6 +1,6 @@
 -- Notional-liquid markets in a 10/30/200 uptrend, ranked by average over ma30.
-WITH d AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00' AND timestamp > TIMESTAMPTZ '2026-03-12 00:05:00+00' - INTERVAL 86400 SECOND), u AS (SELECT quote FROM d GROUP BY quote HAVING sum(average::DOUBLE * volume::DOUBLE) > 3000 AND max(timestamp) > TIMESTAMPTZ '2026-03-12 00:05:00+00' - INTERVAL 1800 SECOND),
-s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00'), w AS (SELECT quote, timestamp, average,
+WITH d AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00' AND timestamp > TIMESTAMPTZ '2026-03-12 00:05:00+00' - INTERVAL 86400 SECOND ORDER BY quote, timestamp, high NULLS FIRST, low NULLS FIRST, open NULLS FIRST, close NULLS FIRST, average NULLS FIRST, volume NULLS FIRST), u AS (SELECT quote FROM d GROUP BY quote HAVING sum(average::DOUBLE * volume::DOUBLE) > 3000 AND max(timestamp) > TIMESTAMPTZ '2026-03-12 00:05:00+00' - INTERVAL 1800 SECOND),
+s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'USDT' AND period = 900 AND timestamp <= TIMESTAMPTZ '2026-03-12 00:05:00+00' ORDER BY quote, timestamp, high NULLS FIRST, low NULLS FIRST, open NULLS FIRST, close NULLS FIRST, average NULLS FIRST, volume NULLS FIRST), w AS (SELECT quote, timestamp, average,
     avg(average::DOUBLE) OVER (PARTITION BY quote ORDER BY timestamp ROWS BETWEEN 10 PRECEDING AND CURRENT ROW) AS ma10,
     avg(average::DOUBLE) OVER (PARTITION BY quote ORDER BY timestamp ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30,
     avg(average::DOUBLE) OVER (PARTITION BY quote ORDER BY timestamp ROWS BETWEEN 200 PRECEDING AND CURRENT ROW) AS ma200,

@@ -35,7 +35,8 @@ def select_series(candles: DataFrame, base: str | None = None, period: int | Non
 
 
 def distinct_keys(candles: DataFrame) -> DataFrame:
-    """One row per candle key; where repeats differ, one of them is kept as a whole row.
+    """One row per candle key; where repeats differ, the smallest by its value columns (nulls first)
+    is kept as a whole row, so the choice does not depend on partitioning.
 
     A hash aggregate on the full key: the shuffle spreads even a hot market over all partitions.
     """
@@ -44,7 +45,7 @@ def distinct_keys(candles: DataFrame) -> DataFrame:
         return candles.select(*CANDLE_KEY).distinct()
     return (
         candles.groupBy(*CANDLE_KEY)
-        .agg(F.first(F.struct(*others)).alias("_row"))
+        .agg(F.min(F.struct(*others)).alias("_row"))
         .select(*CANDLE_KEY, "_row.*")
         .select(*candles.columns)
     )

@@ -35,7 +35,8 @@ def drop_repeated_timestamps(df: DataFrame, keys=SERIES_KEY) -> DataFrame:
 
     The later windows of ``series_indicators`` reuse this partitioning and order: no second shuffle or sort.
     """
-    w = Window.partitionBy(*keys).orderBy("timestamp")
+    values = [c for c in df.columns if c not in (*keys, "timestamp")]
+    w = Window.partitionBy(*keys).orderBy("timestamp", *values)
     prev = F.lag("timestamp").over(w)
     return df.withColumn("_prev_ts", prev).filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("timestamp"))).drop("_prev_ts")
 
@@ -142,7 +143,7 @@ def newest_rows(df: DataFrame, n: int, keys=SERIES_KEY) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     return (
         limited.groupBy(*keys, "_r")
-        .agg(F.first(F.struct(*others)).alias("_row"))
+        .agg(F.min(F.struct(*others)).alias("_row"))
         .select(*keys, "_r", "_row.*")
     )
 

@@ -82,12 +82,14 @@ def trade_upsert(trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def latest_averages(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
-    """Average of the newest candle at or before ``as_of`` per quote (one aggregate, combined map-side)."""
-    return (
-        select_series(candles, base, period, as_of)
-        .groupBy("quote")
-        .agg(F.max_by("average", "timestamp").alias("_latest"))
-    )
+    """Average of the newest candle at or before ``as_of`` per quote.
+
+    A group limit of one timestamp per series runs before the shuffle, so only the newest bars move.
+    """
+    from candlewick.operators.indicators import newest_rows
+
+    newest = newest_rows(select_series(candles, base, period, as_of), 1)
+    return newest.select("quote", F.col("average").alias("_latest"))
 
 
 def ratcheted(target: F.Column, average: F.Column) -> F.Column:
