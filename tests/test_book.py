@@ -78,3 +78,32 @@ def test_route_messages(spark, case):
         if ch == ref.latch[c][0]:
             counts[c] = counts.get(c, 0) + 1
     assert got == {c: (tr, ch, counts.get(c, 0)) for c, (ch, tr) in ref.latch.items()}
+
+
+def test_frame_rules_on_hand_made_frames(spark):
+    import datetime as dt
+
+    from candlewick import schemas
+    from candlewick.sources import frames as fr
+
+    t = dt.datetime(2026, 3, 11, 12, 0)
+    # Every frame below is made up for the test.
+    bodies = [
+        ("[1010]", "heartbeat"),
+        ('[7,1,[["o",1,"10.5","2","1"]]]', "data"),
+        ('[ 7 , 2 , [ ["o", 0, "10.6", "1", "2"] ] ]', "data"),
+        ('[7,3,[],"extra"]', "data"),
+        ('[7,4,[["o",1,"10.5"', "reject"),
+        ('[7,5,[["o",1,"10.5","2","1"]]]xyz', "reject"),
+        ('["7",6,[]]', "reject"),
+        ('[7,"6",[]]', "reject"),
+        ('[7,7,"not a list"]', "reject"),
+        ('{"a":1}', "reject"),
+        ("", "reject"),
+    ]
+    df = spark.createDataFrame([(1, 1, "USDT_X", t, b) for b, _ in bodies], schemas.FRAMES)
+    got = {r["body"]: ("heartbeat" if r["heartbeat"] else "data" if r["valid"] else "reject")
+           for r in fr.parse_frames(df).collect()}
+    assert [got[b] for b, _ in bodies] == [want for _, want in bodies]
+    messages = {(r["sequence"], r["position"], r["tag"]) for r in fr.book_messages(df).collect()}
+    assert messages == {(1, 0, "o"), (2, 0, "o")}

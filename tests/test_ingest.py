@@ -105,3 +105,13 @@ def test_ingest_is_idempotent(spark, tmp_path):
     assert pi.ingest_candles(spark, payloads, [base], store).count() == 0
     total = pi.read_candles(spark, [base, pi.appended_dir(store)])
     assert total.count() == spark.read.parquet(base).count() + first
+
+
+def test_load_tables_fails_on_a_type_mismatch(spark, tmp_path):
+    from candlewick.sources.tables import SchemaMismatch, load_table
+
+    good = spark.createDataFrame([("USDT", "X", 1.5)], "quote string, timestamp string, average double")
+    path = str(tmp_path / "shortlist.parquet")
+    good.write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, "shortlist", path)
