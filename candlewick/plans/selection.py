@@ -3,11 +3,11 @@ and the whole shortlist is drained, whether or not an entry became a trade."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import params
+from candlewick.functions.timeutil import epoch_seconds
 from candlewick.operators.shortlist import ranked
 from candlewick.operators.trades import admit_candidates, new_trades
 from candlewick.plans import trades_log as tl
@@ -37,6 +37,5 @@ def select_trades(spark: SparkSession, shortlist_path: str, snapshot: DataFrame,
 
 
 def _label(as_of) -> str:
-    from candlewick.functions.timeutil import epoch_seconds
-
+    """Batch name of a selection run: one per run time, so a retried run appends nothing twice."""
     return f"select-{epoch_seconds(as_of)}"
