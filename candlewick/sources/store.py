@@ -2,14 +2,15 @@
 
 * an append adds files to a folder;
 * a replace writes a new numbered version folder, and readers take the newest committed one;
-* a batch is one folder named by its run, written once; its ``_SUCCESS`` marker is the run ledger.
-
-Spark's job commit moves files into place only when the whole write succeeded, so a failed write
-leaves nothing that readers see, and a retried run simply writes again.
+* a batch is one folder named by its run. Every try at writing it gets a folder of its own, and only
+  a try that Spark's job commit marked with ``_SUCCESS`` counts, so files left by a run that died are
+  never read and a retry never mixes with them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,68 +18,82 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders in ``root`` that start with ``prefix``, sorted."""
+    fs, hpath = _path(spark, root)
     if not fs.exists(hpath):
         return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Number of the newest committed version, 0 before the first; looks at the newest folders only."""
+    for name in reversed(_children(spark, root, "version=")):
+        if exists(spark, f"{root}/{name}/_SUCCESS"):
+            return int(name.split("=", 1)[1])
+    return 0
 
 
 def replace(df: DataFrame, root: str) -> str:
     """Make ``df`` the table at ``root`` by writing the next version folder; earlier versions stay."""
-    spark = df.sparkSession
-    versions = _versions(spark, root)
-    path = f"{root.rstrip('/')}/version={(versions[-1] + 1) if versions else 1:06d}"
+    spark, root = df.sparkSession, root.rstrip("/")
+    names = _children(spark, root, "version=")
+    path = f"{root}/version={int(names[-1].split('=', 1)[1]) + 1 if names else 1:06d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest committed version of a replaced table; empty before the first one."""
-    versions = _versions(spark, root)
-    if not versions:
+    newest = _newest_version(spark, root.rstrip("/"))
+    if not newest:
         return spark.createDataFrame([], schema)
-    path = f"{root.rstrip('/')}/version={versions[-1]:06d}"
+    path = f"{root.rstrip('/')}/version={newest:06d}"
     return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def batch_path(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/batch={label}"
 
 
+def _committed_try(spark: SparkSession, batch: str) -> str | None:
+    """The folder holding a batch's rows: its first committed try, or None."""
+    tries = (f"{batch}/{name}" for name in _children(spark, batch, "try="))
+    return next((t for t in tries if exists(spark, f"{t}/_SUCCESS")), None)
+
+
 def batch_committed(spark: SparkSession, root: str, label: str) -> bool:
-    """True once a batch folder was written completely (Spark's job commit leaves ``_SUCCESS``)."""
-    return exists(spark, f"{batch_path(root, label)}/_SUCCESS")
+    """True once some try at writing the batch was committed."""
+    return _committed_try(spark, batch_path(root, label)) is not None
 
 
 def write_batch(df: DataFrame, root: str, label: str) -> bool:
     """Write ``df`` as the batch ``label`` of an append-only log, unless that batch is committed already.
 
-    The batch folder is the run ledger: a rerun of the same run finds it and writes nothing, and a
-    run that died before its commit left nothing visible and is written again. Returns whether it wrote.
+    The committed batches are the run ledger: a rerun of the same run finds its batch and writes
+    nothing, and a run that died before its commit is written again, apart from what it left behind.
+    Returns whether it wrote.
     """
-    spark = df.sparkSession
-    if batch_committed(spark, root, label):
+    if batch_committed(df.sparkSession, root, label):
         return False
-    df.write.mode("append").parquet(batch_path(root, label))
+    df.write.mode("errorifexists").parquet(f"{batch_path(root, label)}/try={uuid.uuid4().hex}")
     return True
 
 
 def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches of a log; an empty frame before the first batch."""
-    if not exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
+    """The rows of all committed batches of a log; an empty frame before the first one."""
+    root = root.rstrip("/")
+    batches = (_committed_try(spark, f"{root}/{name}") for name in _children(spark, root, "batch="))
+    paths = [b for b in batches if b]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
