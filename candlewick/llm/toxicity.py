@@ -3,7 +3,7 @@
 The kernel compares two words by the character triples they share in order. A triple may have other
 characters in between and weighs less the wider it is spread, so an insult is still recognised with
 characters inserted, left out or replaced, and with endings never seen in training. Single characters
-in a row ("i d i o t") count as one word.
+in a row ("i d i o t") and parts joined by other signs ("idi-ot") count as one word too.
 
 Only whole texts carry labels. Training therefore looks for the word that makes a toxic text toxic: it
 starts with words that occur in toxic texts alone, trains the machine on them against words of clean
@@ -40,14 +40,15 @@ TRAINING_TEXTS = 2500
 TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
 WORD = re.compile(r"\w+")
-SPELT_OUT = re.compile(r"(?<!\w)\w(?:[^\w\n]{1,2}\w(?!\w)){3,}")
+#: Single characters in a row, and words with other signs inside.
+BROKEN = re.compile(r"(?<!\w)\w(?:[^\w\n]{1,2}\w(?!\w)){3,}|\w+(?:[^\w\s]\w+)+")
 
 
 def text_words(text: str | None) -> set[str]:
     """Distinct words of a text in lower case; longer ones as overlapping parts of ``LONGEST`` characters."""
     text = (text or "").lower()
     words = set(WORD.findall(text))
-    words.update("".join(WORD.findall(m)) for m in SPELT_OUT.findall(text))
+    words.update("".join(WORD.findall(m)) for m in BROKEN.findall(text))
     for w in [w for w in words if len(w) > LONGEST]:
         words.remove(w)
         words.update(w[i : i + LONGEST] for i in range(0, len(w) - LONGEST // 2, LONGEST // 2))
