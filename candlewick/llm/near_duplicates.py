@@ -7,9 +7,9 @@ sequence. Two documents are linked if their sets have a Jaccard similarity of ``
 * Each of ``TREES`` independent trees sends a document down the branches of a few chosen minwise tokens.
   Linked documents choose alike: they miss each other in one branch with a chance of at most a quarter,
   and in all trees with less than one in ten million.
-* Nodes with more than ``NODE_ROWS`` documents branch again by further tokens. What is still larger after
-  ``DEPTH`` levels are copies of one text; they are dealt out to random blocks, each tree anew, and all
-  compared with the smallest id of the node.
+* Nodes with more than ``NODE_ROWS`` documents branch again by further tokens, up to ``DEPTH`` levels. If most
+  of a large node goes down one branch, it holds near copies of one text, which further tokens would hardly
+  part; they are dealt out to random blocks, each tree anew, and all compared with the smallest id of the node.
 * Small nodes are compared exhaustively by their tokens. Pairs that may be similar enough are confirmed
   on the full sets; in larger nodes, for each document the ``PARTNERS`` likeliest ones and the smallest id.
 
@@ -92,7 +92,7 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
     child = lambda n: F.xxhash64("node", token(n), F.substring("sketch", token(n) + 1, F.lit(1)))
     second = F.pmod(F.xxhash64("node", F.lit(-level)), F.lit(3)) == 0
     children = F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1)))
-    return members.select("doc_id", "sketch", F.explode(children).alias("node"))
+    return members.select("doc_id", "sketch", F.col("rows").alias("above"), F.explode(children).alias("node"))
 
 
 def likely_pairs(ids: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,18 +136,18 @@ def candidate_pairs(described: DataFrame, node_rows: int = NODE_ROWS, depth: int
     """Pairs ``a < b`` of class representatives that meet in a node and may be similar enough."""
     roots = _sized(described.select("doc_id", F.explode("nodes").alias("node")))
     members = saved(roots.join(described.select("doc_id", "sketch"), "doc_id"), "tree-nodes")
-    small, hubs = [members.filter(F.col("rows") <= node_rows)], []
-    large = members.filter(F.col("rows") > node_rows)
+    large, small, copies = F.col("rows") > node_rows, [members.filter(F.col("rows") <= node_rows)], []
     for level in range(1, depth + 1):
-        if large.isEmpty():
+        if members.filter(large).isEmpty():
             break
-        members = saved(_sized(_branch(large, level)).select(*members.columns), "tree-nodes")
-        small.append(members.filter(F.col("rows") <= node_rows))
-        large = members.filter(F.col("rows") > node_rows)
-    else:
-        block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("rows") / node_rows))
-        small.append(large.withColumn("node", F.xxhash64("node", block)))
-        hubs.append(large.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")))
+        members = saved(_sized(_branch(members.filter(large), level)), "tree-nodes")
+        small.append(members.filter(~large))
+        together = F.lit(True) if level == depth else F.col("rows") > F.col("above") / 2
+        copies.append(members.filter(large & together))
+        members = members.filter(~together)
+    hubs = [c.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")) for c in copies]
+    block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("rows") / node_rows))
+    small += [c.withColumn("node", F.xxhash64("node", block)) for c in copies]
     compared = small[0].select("node", "doc_id", "sketch")
     for part in small[1:]:
         compared = compared.union(part.select("node", "doc_id", "sketch"))
@@ -158,7 +158,10 @@ def candidate_pairs(described: DataFrame, node_rows: int = NODE_ROWS, depth: int
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough.
+
+    Texts and sets are large however few they are, so they are always shuffled and never broadcast.
+    """
 
     def full_sets(batches):
         hashes = WordHashes()
@@ -167,10 +170,10 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": pdf["doc_id"], "shingles": pd.Series(sets, index=pdf.index, dtype=object)})
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(
+    sets = saved(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi").mapInPandas(
         full_sets, "id long, shingles array<long>"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")).hint("merge"), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).hint("merge"), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
     return both.select("a", "b", common.alias("common"), (F.size("sa") + F.size("sb") - common).alias("all")).filter(
         100 * F.col("common") >= SIMILARITY * F.col("all")).select("a", "b")
