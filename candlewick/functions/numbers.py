@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number written as text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A chart date: "0" (a placeholder) or epoch milliseconds with at least four digits.
-DATE_TEXT = r"^(0|[0-9]{4,})$"
+DATE_TEXT = r"\A(0|[0-9]{4,})\z"
+# The last millisecond that a timestamp of four-digit years can hold.
+LAST_DATE = 253_402_300_799_999
 
 
 def as_double(c: Column) -> Column:

@@ -38,14 +38,17 @@ def latched_messages(frames: DataFrame) -> DataFrame:
 def route_messages(frames: DataFrame) -> DataFrame:
     """Per connection: trade, latched channel, pair of its first snapshot there and its message count.
 
-    One pass over the latched messages, aggregated per connection in the partitions of the frame shuffle.
+    One pass over the latched frames, aggregated per connection in the partitions of the frame shuffle.
+    A frame with an empty message list counts for its connection too.
     """
-    mine = fr.with_book_maps(latched_messages(frames))
+    snapshot = F.from_json(F.get(F.filter("_messages", lambda m: m.startswith('["i"')), 0), "array<string>")
+    pair = F.from_json(F.get(snapshot, 1), "struct<currencyPair:string>").getField("currencyPair")
+    mine = fr.latched_frames(frames).withColumn("_snapshot", snapshot.isNotNull()).withColumn("_pair", pair)
     return mine.groupBy("conn_id").agg(
         F.min_by("trade_id", F.struct("received_at", "sequence")).alias("trade_id"),
         F.first("channel").alias("channel"),
-        F.min_by(F.col("_pair"), F.when(F.col("tag") == "i", msg_key())).alias("pair"),
-        F.count(F.lit(1)).cast("long").alias("messages"),
+        F.min_by("_pair", F.when(F.col("_snapshot"), F.col("sequence"))).alias("pair"),
+        F.sum(F.size("_messages")).cast("long").alias("messages"),
     )
 
 
@@ -84,7 +87,7 @@ def top_of_book(frames: DataFrame) -> DataFrame:
 
 QUOTE_SCHEMA = (
     "conn_id long, trade_id long, sequence long, position int, event_time timestamp, is_snapshot boolean, "
-    "bid double, bid_size double, ask double, ask_size double, attempt boolean, moved boolean"
+    "bid double, bid_size double, ask double, ask_size double, attempt boolean, moved boolean, last boolean, clock timestamp"
 )
 QUOTE_COLUMNS = ["conn_id", "trade_id", "sequence", "position", "event_time", "is_snapshot", "bid", "bid_size", "ask", "ask_size"]
 
@@ -160,15 +163,20 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
                 have_two_sided, last_bid = True, bid
             m += 1
     at = order[marks]
+    times = pdf["event_time"].to_numpy()[at]
+    two_sided = ~np.isnan(top[0]) & ~np.isnan(top[2])
+    last = np.zeros(n, dtype=bool)
+    last[np.flatnonzero(two_sided)[-1:]] = True
+    clock = np.maximum.accumulate(np.where(two_sided, times, times.min())) if n else times
     return pd.DataFrame({
         "conn_id": np.full(n, pdf["conn_id"].iloc[0], dtype="int64"),
         "trade_id": pdf["trade_id"].to_numpy()[at].astype("int64"),
         "sequence": seq[at].astype("int64"),
         "position": pos[at].astype("int32"),
-        "event_time": pdf["event_time"].to_numpy()[at],
+        "event_time": times,
         "is_snapshot": pdf["is_snapshot"].to_numpy()[at].astype(bool),
         "bid": top[0], "bid_size": top[1], "ask": top[2], "ask_size": top[3],
-        "attempt": attempt, "moved": moved,
+        "attempt": attempt, "moved": moved, "last": last, "clock": clock,
     })
 
 
@@ -218,7 +226,8 @@ def replay_input(messages: DataFrame) -> DataFrame:
 
 def quotes_with_flags(frames: DataFrame) -> DataFrame:
     """``quote_stream`` rows plus ``attempt`` (first two-sided quote since the snapshot) and ``moved``
-    (two-sided and its bid differs from the previous two-sided quote's, or the first one)."""
+    (two-sided and its bid differs from the previous two-sided quote's, or the first one), ``last`` (the last
+    two-sided quote before the next snapshot) and ``clock`` (latest time of any two-sided quote since the snapshot)."""
     rows = replay_input(latched_messages(frames))
     return rows.groupBy("conn_id", "_epoch").applyInPandas(_replay_epoch, QUOTE_SCHEMA)
 

@@ -5,8 +5,8 @@ ignored and a short history gives a partial frame. An "N-preceding" mean covers
 
 Two physical shapes are used:
 
-* every row (``series_indicators``): one shuffle on the series key, repeats dropped by comparing
-  each row with its predecessor, then all frames evaluated over the same sorted partition;
+* every row (``series_indicators``): series are numbered and cut into chunks that carry the rows before
+  them, and all frames are evaluated chunk by chunk, whatever the length of a series;
 * newest row only (``newest_indicators``): a dense-rank limit keeps the newest ``max frame`` distinct
   timestamps per series. Spark plans it as a partial group limit before the shuffle, so only a few
   hundred rows per series and map task cross the network however long the history is.
@@ -30,17 +30,6 @@ def _range() -> Column:
     return relative_range(F.col("high"), F.col("low"))
 
 
-def drop_repeated_timestamps(df: DataFrame, keys=SERIES_KEY) -> DataFrame:
-    """Keep one row per series and timestamp, clustered and sorted by series and time.
-
-    The later windows of ``series_indicators`` reuse this partitioning and order: no second shuffle or sort.
-    """
-    values = [c for c in df.columns if c not in (*keys, "timestamp")]
-    w = Window.partitionBy(*keys).orderBy("timestamp", *values)
-    prev = F.lag("timestamp").over(w)
-    return df.withColumn("_prev_ts", prev).filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("timestamp"))).drop("_prev_ts")
-
-
 def chunked_rows(df: DataFrame, preceding: int, chunk_rows: int, keys=SERIES_KEY,
                  bucket_seconds: int = 86_400) -> DataFrame:
     """One row per series and timestamp, numbered ``_idx`` 0.. in time order and cut into chunks of
@@ -70,51 +59,18 @@ def chunked_rows(df: DataFrame, preceding: int, chunk_rows: int, keys=SERIES_KEY
 
 
 def series_indicators(df: DataFrame, means: dict[str, int] | None = None, notional: dict[str, int] | None = None,
-                      volatility: dict[str, int] | None = None, keys=SERIES_KEY, chunk_rows: int | None = None) -> DataFrame:
+                      volatility: dict[str, int] | None = None, keys=SERIES_KEY, chunk_rows: int = 250_000) -> DataFrame:
     """Every distinct row of every series with trailing indicators.
 
     ``means`` maps an output name to a preceding-row count for the mean of non-null ``average``;
     ``notional`` to the sum of ``volume * average``; ``volatility`` to the max of ``(high - low) / low``.
-    Without ``chunk_rows`` one window partition per series is used (one shuffle). With it, series
-    longer than ``chunk_rows`` are cut into chunks (``chunked_rows``) and spread over many tasks,
-    while the others keep the single window; finding them costs one small aggregate.
+    Every series is cut into chunks of ``chunk_rows`` rows that carry the rows before them
+    (``chunked_rows``), so a long series is spread over many tasks, by the same plan at every size.
     """
     frames = list((means or {}).values()) + list((notional or {}).values()) + list((volatility or {}).values())
-    if chunk_rows is None:
-        return _indicators(drop_repeated_timestamps(df, keys), Window.partitionBy(*keys).orderBy("timestamp"),
-                           means, notional, volatility)
-    hot = long_series(df, chunk_rows, keys)
-    if hot is None:
-        return series_indicators(df, means, notional, volatility, keys)
-    if hot is ALL_SERIES:
-        chunks = chunked_rows(df, max(frames), chunk_rows, keys)
-        out = _indicators(chunks, Window.partitionBy(*keys, "_chunk").orderBy("_idx"), means, notional, volatility)
-        return out.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
-    chunks = chunked_rows(df.join(F.broadcast(hot), keys, "left_semi"), max(frames), chunk_rows, keys)
-    long_part = _indicators(chunks, Window.partitionBy(*keys, "_chunk").orderBy("_idx"), means, notional, volatility)
-    long_part = long_part.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
-    rest = series_indicators(df.join(F.broadcast(hot), keys, "left_anti"), means, notional, volatility, keys)
-    return rest.unionByName(long_part)
-
-
-MAX_LISTED_SERIES = 10_000
-ALL_SERIES = "all"
-
-
-def long_series(df: DataFrame, chunk_rows: int, keys=SERIES_KEY):
-    """The series with more than ``chunk_rows`` rows as a small DataFrame, None when there are none,
-    or ``ALL_SERIES`` when there are more than ``MAX_LISTED_SERIES`` (then every series is chunked).
-
-    One aggregate, combined map-side; the list that is broadcast never exceeds ``MAX_LISTED_SERIES`` rows.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    listed = counts.filter(F.col("_n") > chunk_rows).select(*keys).limit(MAX_LISTED_SERIES + 1).collect()
-    if not listed:
-        return None
-    spark = df.sparkSession
-    if len(listed) > MAX_LISTED_SERIES:
-        return ALL_SERIES
-    return spark.createDataFrame(listed, df.select(*keys).schema)
+    chunks = chunked_rows(df, max(frames), chunk_rows, keys)
+    out = _indicators(chunks, Window.partitionBy(*keys, "_chunk").orderBy("_idx"), means, notional, volatility)
+    return out.filter(F.col("_own")).drop("_idx", "_chunk", "_own")
 
 
 def _indicators(rows: DataFrame, w, means, notional, volatility) -> DataFrame:
@@ -128,10 +84,6 @@ def _indicators(rows: DataFrame, w, means, notional, volatility) -> DataFrame:
     return rows.select("*", *cols)
 
 
-# Rows per chunk of the every-row indicator jobs: far above any frame, small enough for one task.
-CHUNK_ROWS = 250_000
-
-
 def newest_rows(df: DataFrame, n: int, keys=SERIES_KEY) -> DataFrame:
     """The newest ``n`` distinct timestamps of each series, one row each, numbered ``_r`` = 1 (newest) .. n.
 
@@ -180,17 +132,17 @@ REPORT_VOLATILITY = {"volatility": params.MA_MED}
 
 def moving_averages(series: DataFrame) -> DataFrame:
     """Short, medium and long trailing means of ``average`` for every row: quote, timestamp, ma_short, ma_med, ma_long."""
-    return series_indicators(series, means=SCREEN_MEANS, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", *SCREEN_MEANS)
+    return series_indicators(series, means=SCREEN_MEANS).select("quote", "timestamp", *SCREEN_MEANS)
 
 
 def rolling_notional(series: DataFrame) -> DataFrame:
     """Trailing 31-row sum of ``volume * average`` for every row."""
-    return series_indicators(series, notional=SCREEN_NOTIONAL, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", "base_volume_med")
+    return series_indicators(series, notional=SCREEN_NOTIONAL).select("quote", "timestamp", "base_volume_med")
 
 
 def rolling_volatility(series: DataFrame) -> DataFrame:
     """Trailing 31-row maximum of the relative bar range for every row."""
-    return series_indicators(series, volatility=SCREEN_VOLATILITY, chunk_rows=CHUNK_ROWS).select("quote", "timestamp", "volatility_med")
+    return series_indicators(series, volatility=SCREEN_VOLATILITY).select("quote", "timestamp", "volatility_med")
 
 
 def screen_indicators(series: DataFrame) -> DataFrame:

@@ -68,12 +68,15 @@ def new_candles(payloads: DataFrame, stored: DataFrame) -> DataFrame:
 def ingest_candles(spark: SparkSession, payloads: DataFrame, candle_paths: list[str], store_dir: str) -> DataFrame:
     """Run one ingest: quarantine rejects, append new candles under ``store_dir``; returns the appended rows.
 
-    The appended rows are checkpointed before the write, so the returned frame is exactly what this
+    Rejects that an earlier run stored are not stored again. The appended rows are checkpointed before the write, so the returned frame is exactly what this
     run wrote; re-evaluating it never re-reads the grown store.
     """
     appended_dir = os.path.join(store_dir, "candles")
     stored = read_candles(spark, [*candle_paths, appended_dir])
-    store.append(pl.ingest_rejects(payloads), os.path.join(store_dir, "payload_rejects"))
+    rejects, rejects_dir = pl.ingest_rejects(payloads), os.path.join(store_dir, "payload_rejects")
+    if store.exists(spark, rejects_dir):
+        rejects = rejects.exceptAll(spark.read.schema(rejects.schema).parquet(rejects_dir)).checkpoint(eager=True)
+    store.append(rejects, rejects_dir)
     rows = new_candles(payloads, stored).checkpoint(eager=True)
     store.append(rows, appended_dir)
     return rows

@@ -14,25 +14,36 @@ from candlewick.plans import trades_log as tl
 from candlewick.sources import store
 
 
-def drain_shortlist(spark: SparkSession, path: str) -> DataFrame:
-    """Read the whole shortlist in ranking order and remove every entry read.
+def read_shortlist(spark: SparkSession, path: str) -> DataFrame:
+    """The whole shortlist in ranking order, as it is now."""
+    return ranked(store.read_latest(spark, path, None), "position").checkpoint(eager=True)
 
-    The read set is checkpointed first, so the rows returned are exactly the rows removed; entries
-    written to the table during the run (not in the read set) stay in the next version.
-    """
-    read = ranked(store.read_latest(spark, path, None), "position").checkpoint(eager=True)
+
+def remove_entries(spark: SparkSession, path: str, read: DataFrame) -> None:
+    """Remove the entries in ``read``; those written to the table since then stay."""
     remaining = store.read_latest(spark, path, None).join(read.select("quote"), "quote", "left_anti")
     store.replace(remaining, path)
+
+
+def drain_shortlist(spark: SparkSession, path: str) -> DataFrame:
+    """Read the whole shortlist in ranking order and remove exactly the entries read."""
+    read = read_shortlist(spark, path)
+    remove_entries(spark, path, read)
     return read
 
 
 def select_trades(spark: SparkSession, shortlist_path: str, snapshot: DataFrame, as_of, store_dir: str,
                   base: str = params.BASE) -> DataFrame:
-    """Drain the shortlist, append one pending trade per admitted entry; returns the new trades."""
-    read = drain_shortlist(spark, shortlist_path)
+    """Append one pending trade per admitted entry, then drain the shortlist; returns the new trades.
+
+    The entries go only after the trades are written: a run that dies in between is run again over the
+    same entries, and its batch of trades is written once.
+    """
+    read = read_shortlist(spark, shortlist_path)
     trades = tl.current_trades(spark, snapshot, store_dir)
     pending = new_trades(admit_candidates(read, trades, base), as_of, base).checkpoint(eager=True)
     tl.append_changes(tl.as_changes(pending, "insert", as_of, F.lit(1)), store_dir, _label(as_of))
+    remove_entries(spark, shortlist_path, read)
     return pending
 
 

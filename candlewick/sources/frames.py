@@ -62,13 +62,14 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 def data_frames(frames: DataFrame, cluster: bool = True) -> DataFrame:
     """Valid non-heartbeat frames, one per (conn_id, channel, sequence): the earliest received.
 
-    With ``cluster`` the frames are hash-partitioned by connection first; the de-duplication, the
-    channel latch and the per-connection replay downstream then all run in those partitions, so the
-    frame table crosses the network once.
+    Frames are parsed where they are read, so a busy connection's JSON is parsed by many tasks. With
+    ``cluster`` the parsed frames are then hash-partitioned by connection; the de-duplication, the
+    channel latch and the per-connection replay downstream all run in those partitions, so the frame
+    table crosses the network once, without its raw texts.
     """
+    parsed = parse_frames(frames).drop("body")
     if cluster:
-        frames = frames.repartition("conn_id")
-    parsed = parse_frames(frames)
+        parsed = parsed.repartition("conn_id")
     w = Window.partitionBy(*FRAME_KEY).orderBy("received_at")
     # Filtering on ``valid``/``heartbeat`` (not window keys) after the window keeps the filter from being
     # pushed below the parsing projection, where it would parse every body a second time.
