@@ -11,7 +11,7 @@ sequence. Two documents are linked if their sets have a Jaccard similarity of ``
   of a large node goes down one branch, it holds near copies of one text, which further tokens would hardly
   part; they are dealt out to random blocks, each tree anew, and all compared with the smallest id of the node.
 * Small nodes are compared exhaustively by their tokens. Pairs that may be similar enough are confirmed
-  on the full sets; in larger nodes, for each document the ``PARTNERS`` likeliest ones and the smallest id.
+  on the full sets; in larger nodes, as many as bind every document to its group (``likely_pairs``).
 
 Null and empty texts have no shingles and are linked with nothing. A row without ``doc_id`` is never
 linked and has no component. Repeated rows are in one class. Extra columns are passed over.
@@ -38,6 +38,8 @@ DEPTH = 6
 PARTNERS = 12
 #: Least share of equal tokens worth confirming: four standard deviations under the similarity asked for.
 LIKELY = 0.60
+#: Share of equal tokens from which a pair is all but certainly similar enough: three standard deviations above.
+SURE = 0.87
 SEED = 11
 DESCRIBED = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch binary, nodes array<long>"
 
@@ -96,17 +98,29 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
 
 
 def likely_pairs(ids: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one node worth confirming, by the share of equal tokens; ``ids`` ascend."""
+    """Pairs of one node worth confirming, by the share of equal tokens; ``ids`` ascend.
+
+    All pairs are compared. A small node gives all its likely pairs. In a larger one the documents join
+    a tree one by one, always the one most like a document in it: a sure partner in the tree is enough to
+    bind a document to its group, while one without is confirmed against its ``PARTNERS`` likeliest there.
+    """
+    small = len(ids) <= SMALL_NODE
+    waiting, nearest, at = np.ones(len(ids), bool), np.zeros(len(ids)), 0
     left, right = [ids[:0]], [ids[:0]]
-    for i in range(len(ids)):
-        alike = (tokens == tokens[i]).mean(axis=1)
-        likely = np.flatnonzero(alike >= LIKELY)
-        likely = likely[ids[likely] != ids[i]]
-        if len(ids) > SMALL_NODE and len(likely) > PARTNERS:
-            best = likely[np.argsort(-alike[likely], kind="stable")[:PARTNERS]]
-            likely = np.union1d(best, likely[:1])
-        left.append(np.full(len(likely), ids[i]))
-        right.append(ids[likely])
+    for _ in range(len(ids)):
+        alike = (tokens == tokens[at]).mean(axis=1)
+        likely = np.flatnonzero((alike >= LIKELY) & (ids != ids[at]))
+        waiting[at] = False
+        chosen = likely
+        if not small and len(likely):
+            joined = likely[~waiting[likely]]
+            joined = joined[np.argsort(-alike[joined], kind="stable")]
+            sure = len(joined) and alike[joined[0]] >= SURE
+            chosen = np.union1d(joined[: 1 if sure else PARTNERS], likely[:1])
+        left.append(np.full(len(chosen), ids[at]))
+        right.append(ids[chosen])
+        nearest = np.maximum(nearest, alike)
+        at = int(np.argmax(np.where(waiting, nearest, -1)))
     a, b = np.concatenate(left), np.concatenate(right)
     return np.minimum(a, b), np.maximum(a, b)
 
