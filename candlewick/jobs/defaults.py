@@ -12,3 +12,7 @@ VOLUME_CHECK_QUOTES = ["BTC", "ETH", "DOGE"]
 VOLUME_CHECK_LOOKBACK = 7200
 MID_NOTIONAL_LOOKBACK = 9000
 CYCLE_RUN_ID = "cycle-1773273900"
+# Thresholds compared by the sweep: half, once and twice the screen's own.
+SWEEP_MIN_NOTIONAL = [3000.0, 6000.0, 12000.0]
+SWEEP_MAX_VOLATILITY = [0.01, 0.02, 0.04]
+SWEEP_STOP_LOSS = [0.0025, 0.005, 0.01]

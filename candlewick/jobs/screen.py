@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import params
 from candlewick.jobs import defaults as d
+from candlewick.operators import backtest as bt
 from candlewick.operators import candles as oc
 from candlewick.operators import indicators as ind
 from candlewick.operators import screen as sc
@@ -71,6 +72,20 @@ def shortlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.shortlist_history(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS)
 
 
+def screen_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.screen_turnover(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS)
+
+
+def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the shortlists of the replayed day would have earned."""
+    return bt.screen_backtest(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bt.threshold_sweep(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS, d.SWEEP_MIN_NOTIONAL,
+                              d.SWEEP_MAX_VOLATILITY, d.SWEEP_STOP_LOSS)
+
+
 def exclude_leveraged(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.exclude_leveraged(_candles(spark, data_dir).select("quote").distinct())
 
@@ -109,6 +124,10 @@ def recent_candles(spark: SparkSession, data_dir: str) -> DataFrame:
                              d.VOLUME_CHECK_LOOKBACK, d.RUN_TIME)
 
 
+def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oc.candle_gaps(_candles(spark, data_dir))
+
+
 def last_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.last_candle(_candles(spark, data_dir))
 

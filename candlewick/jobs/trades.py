@@ -8,6 +8,7 @@ from candlewick import params, schemas
 from candlewick.jobs import defaults as d
 from candlewick.operators import shortlist as osl
 from candlewick.operators import trades as ot
+from candlewick.plans import compaction as pc
 from candlewick.plans import refresh as pr
 from candlewick.plans import selection as ps
 from candlewick.plans import trades_log as tl
@@ -107,3 +108,11 @@ def select_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select trades from a copy of the shortlist: the new pending trades."""
     store_dir, path = _seeded_shortlist(spark, data_dir, "select_trades")
     return ps.select_trades(spark, path, load(spark, data_dir, "trades"), d.RUN_TIME, store_dir)
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a store that holds the landed change log and a shortlist: the compacted change log."""
+    store_dir, _ = _seeded_shortlist(spark, data_dir, "compact_store")
+    tl.append_changes(load(spark, data_dir, "trade_changes"), store_dir, "landed")
+    compacted = pc.compact(spark, load(spark, data_dir, "trades"), store_dir, new_store(spark, "compacted"))
+    return store.read_log(spark, tl.log_root(compacted), schemas.TRADE_CHANGES)

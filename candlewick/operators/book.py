@@ -125,9 +125,15 @@ class Book:
         ask, ask_size = self._top(self.asks, "ask")
         return bid, bid_size, ask, ask_size
 
+    def depth(self, side: str, low: float, high: float) -> float:
+        """Summed size of a side's levels priced from ``low`` to ``high``."""
+        return sum(size for s, price, size, _ in self.levels.values() if s == side and low <= price <= high)
 
-def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one snapshot-to-snapshot piece of a connection; one output row per message."""
+
+def _replay_epoch(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFrame:
+    """Replay one snapshot-to-snapshot piece of a connection; one output row per message.
+
+    With ``fraction`` each row also has the depth of both sides within that fraction of the mid price."""
     seq = pdf["sequence"].to_numpy()
     pos = pdf["position"].to_numpy()
     order = np.lexsort((pdf["_sub"].to_numpy(), pos, seq))
@@ -140,6 +146,7 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
     marks = np.flatnonzero(kind == MARK)
     n = len(marks)
     top = np.full((4, n), np.nan)
+    depth = np.full((2, n), np.nan)
     attempt = np.zeros(n, dtype=bool)
     moved = np.zeros(n, dtype=bool)
     book = Book()
@@ -161,6 +168,10 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
                 attempt[m] = not have_two_sided
                 moved[m] = not have_two_sided or bid != last_bid
                 have_two_sided, last_bid = True, bid
+                if fraction is not None:
+                    mid = (bid + ask) / 2
+                    near = mid * (1 - fraction), mid * (1 + fraction)
+                    depth[:, m] = book.depth("bid", *near), book.depth("ask", *near)
             m += 1
     at = order[marks]
     times = pdf["event_time"].to_numpy()[at]
@@ -168,7 +179,7 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
     last = np.zeros(n, dtype=bool)
     last[np.flatnonzero(two_sided)[-1:]] = True
     clock = np.maximum.accumulate(np.where(two_sided, times, times.min())) if n else times
-    return pd.DataFrame({
+    quotes = pd.DataFrame({
         "conn_id": np.full(n, pdf["conn_id"].iloc[0], dtype="int64"),
         "trade_id": pdf["trade_id"].to_numpy()[at].astype("int64"),
         "sequence": seq[at].astype("int64"),
@@ -178,6 +189,7 @@ def _replay_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
         "bid": top[0], "bid_size": top[1], "ask": top[2], "ask_size": top[3],
         "attempt": attempt, "moved": moved, "last": last, "clock": clock,
     })
+    return quotes if fraction is None else quotes.assign(bid_depth=depth[0], ask_depth=depth[1])
 
 
 WRITE_ARRAY = "array<struct<price_key:string,side:string,price:double,size:double,removal:boolean,_kind:int>>"
@@ -229,7 +241,7 @@ def quotes_with_flags(frames: DataFrame) -> DataFrame:
     (two-sided and its bid differs from the previous two-sided quote's, or the first one), ``last`` (the last
     two-sided quote before the next snapshot) and ``clock`` (latest time of any two-sided quote since the snapshot)."""
     rows = replay_input(latched_messages(frames))
-    return rows.groupBy("conn_id", "_epoch").applyInPandas(_replay_epoch, QUOTE_SCHEMA)
+    return rows.groupBy("conn_id", "_epoch").applyInPandas(lambda pdf: _replay_epoch(pdf), QUOTE_SCHEMA)
 
 
 def quote_stream(frames: DataFrame) -> DataFrame:
@@ -237,6 +249,14 @@ def quote_stream(frames: DataFrame) -> DataFrame:
     return quotes_with_flags(frames).select(*QUOTE_COLUMNS)
 
 
+def book_depth(frames: DataFrame, fraction: float = params.STOP_LOSS) -> DataFrame:
+    """Size on both sides within ``fraction`` of the mid price after every message: can a position be sold at its bid?"""
+    rows = replay_input(latched_messages(frames))
+    replayed = rows.groupBy("conn_id", "_epoch").applyInPandas(
+        lambda pdf: _replay_epoch(pdf, fraction), f"{QUOTE_SCHEMA}, bid_depth double, ask_depth double")
+    return replayed.select("conn_id", "sequence", "position", ((F.col("bid") + F.col("ask")) / 2).alias("mid"), "bid_depth", "ask_depth")
+
+
 def quote_spreads(quotes: DataFrame) -> DataFrame:
     """Entry spread ``(ask - bid) / bid`` and exit spread ``(ask - bid) / ask`` of every quote."""
     return quotes.select("conn_id", "sequence", "position",

@@ -65,6 +65,27 @@ def last_candle(candles: DataFrame) -> DataFrame:
     )
 
 
+def candle_gaps(candles: DataFrame) -> DataFrame:
+    """Bars missing inside each series, as ranges to fetch again.
+
+    Neighbours are found within days first, so a long series is not sorted in one task; only the first bar
+    of each day is compared across days.
+    """
+    day = F.floor(F.unix_seconds("timestamp") / 86_400)
+    bars = candles.filter("period > 0").select(*SERIES_KEY, "timestamp").distinct().withColumn("_day", day)
+    within = Window.partitionBy(*SERIES_KEY, "_day").orderBy("timestamp")
+    days = bars.groupBy(*SERIES_KEY, "_day").agg(F.min("timestamp").alias("_first"))
+    next_day = days.select(*SERIES_KEY, "_day", F.lead("_first").over(Window.partitionBy(*SERIES_KEY).orderBy("_day")).alias("_next_day"))
+    range_end = F.coalesce(F.lead("timestamp").over(within), "_next_day")
+    micros = F.unix_micros("range_end") - F.unix_micros("timestamp")
+    return (
+        bars.join(next_day, [*SERIES_KEY, "_day"]).withColumn("range_end", range_end)
+        .withColumn("missing", F.floor((micros - 1) / (F.col("period") * F.lit(1_000_000).cast("long"))))
+        .filter("missing > 0")
+        .select(*SERIES_KEY, (F.col("timestamp") + F.make_dt_interval(secs=F.col("period"))).alias("range_start"), "range_end", "missing")
+    )
+
+
 def candle_history(candles: DataFrame, base: str, quote: str, period: int) -> DataFrame:
     """One series in time order, a repeated key once, numbered 1.. from the oldest bar.
 

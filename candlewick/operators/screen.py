@@ -7,7 +7,7 @@ limit before its only shuffle. The two per-market results are joined at the end,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import params
@@ -181,9 +181,18 @@ def volume_shortlist(candles: DataFrame, as_of) -> DataFrame:
                        ratio(F.col("average"), F.col("ma30")).alias("confidence"))
 
 
-def shortlist_history(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
-                      base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
-    """The shortlist each of ``runs`` run times ``first_as_of + k * step`` would have produced.
+def run_number(timestamp: Column, first_as_of, step_seconds: int) -> Column:
+    """Number of the first run at or after a time; run 0 is at ``first_as_of``."""
+    return F.ceil((F.unix_micros(timestamp) - epoch_seconds(first_as_of) * 1_000_000) / F.lit(step_seconds * 1_000_000)).cast("int")
+
+
+def run_time(run: Column, first_as_of, step_seconds: int) -> Column:
+    return F.timestamp_seconds(F.lit(epoch_seconds(first_as_of)) + run.cast("long") * step_seconds)
+
+
+def trending_runs(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
+                  base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
+    """The markets in an uptrend at each of ``runs`` run times ``first_as_of + k * step``, with their indicators.
 
     One plan for all runs, without re-reading history per run:
 
@@ -202,8 +211,7 @@ def shortlist_history(candles: DataFrame, first_as_of, runs: int, step_seconds:
     span = lookback // step_seconds
 
     def interval(ts_col):
-        delta = (F.unix_micros(ts_col) - F.lit(first * 1_000_000)) / F.lit(step_seconds * 1_000_000)
-        return F.ceil(delta).cast("int")
+        return run_number(ts_col, first, step_seconds)
 
     series = select_series(candles, base, period, last)
     lo = first - stale
@@ -241,11 +249,32 @@ def shortlist_history(candles: DataFrame, first_as_of, runs: int, step_seconds:
         .filter((F.col("rows") > params.MA_LONG - params.COVERAGE_SLACK) & (F.col("min_average") > params.MIN_PRICE))
     )
     kept = candidates.join(universe, ["quote", "k"], "left_semi")
-    kept = kept.filter(trending(kept) & safe())
-    return kept.select(
-        F.timestamp_seconds(F.lit(first) + F.col("k").cast("long") * step_seconds).alias("as_of"),
+    return kept.filter(trending(kept))
+
+
+def shortlist_history(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
+                      base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
+    """The shortlist each of ``runs`` run times ``first_as_of + k * step`` would have produced."""
+    return trending_runs(candles, first_as_of, runs, step_seconds, base, period).filter(safe()).select(
+        run_time(F.col("k"), first_as_of, step_seconds).alias("as_of"),
         "quote",
         "average",
         (F.col("average").cast("double") * params.STOP_FACTOR).alias("target"),
         ratio(F.col("average"), F.col("ma_med")).alias("confidence"),
     )
+
+
+def screen_turnover(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD) -> DataFrame:
+    """How stable the screen is: per run the size of its shortlist and the markets that entered and left it.
+
+    The first run has nothing before it, so its changes are null.
+    """
+    listed = shortlist_history(candles, first_as_of, runs, step_seconds).groupBy("as_of").agg(
+        F.sort_array(F.collect_set("quote")).alias("now"))
+    nothing = F.array().cast("array<string>")
+    every_run = candles.sparkSession.range(runs).select(run_time(F.col("id"), first_as_of, step_seconds).alias("as_of"))
+    lists = every_run.join(listed, "as_of", "left").select("as_of", F.coalesce("now", nothing).alias("now"))
+    following = lists.select((F.col("as_of") + F.make_dt_interval(secs=F.lit(step_seconds))).alias("as_of"), F.col("now").alias("before"))
+    return lists.join(following, "as_of", "left").select(
+        "as_of", F.size("now").cast("long").alias("size"), F.array_except("now", "before").alias("entered"),
+        F.array_except("before", "now").alias("dropped"))

@@ -81,6 +81,27 @@ def trade_upsert(trades: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.filter(exists).select("id", row.alias("_r")).select("id", *[F.col(f"_r.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
+def net_changes(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """One change per trade that does to the snapshot what all of its changes do, in the log's columns.
+
+    A change counts if it creates, sets or removes a row: an update of an absent row and a delete of one do
+    nothing. Trades that are absent before and after have none. Reducing the result again changes nothing.
+    """
+    from pyspark.sql import Window
+
+    stored = trades.select("id", F.lit(True).alias("_stored"))
+    before = Window.partitionBy("id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    was_set = F.last(F.when(F.col("op") != "update", F.col("op") == "insert"), True).over(before)
+    walked = normalise_changes(changes).join(stored, "id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False))).withColumn(
+        "_counts", (F.col("op") == "insert") | F.coalesce(was_set, "_stored"))
+    last = F.max_by(F.struct("op", "changed_at", *VALUE_COLUMNS), F.when(F.col("_counts"), F.col("version")))
+    net = walked.groupBy("id", "_stored").agg(F.max("version").alias("version"), F.max("_counts").alias("_any"), last.alias("_last"))
+    gone = F.col("_last.op") == "delete"
+    op = F.when(gone, "delete").when(F.col("_stored"), "update").otherwise("insert")
+    return net.filter(F.col("_any") & (F.col("_stored") | ~gone)).select(
+        "id", "version", op.alias("op"), "_last.changed_at", *[F.when(~gone, F.col(f"_last.{c}")).alias(c) for c in VALUE_COLUMNS])
+
+
 def latest_averages(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
     """Average of the newest candle at or before ``as_of`` per quote.
 

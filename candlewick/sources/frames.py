@@ -76,7 +76,7 @@ def data_frames(frames: DataFrame, cluster: bool = True) -> DataFrame:
     return (
         parsed.withColumn("_copy", F.row_number().over(w))
         .filter((F.col("_copy") == 1) & F.col("valid") & ~F.col("heartbeat"))
-        .select(*FRAME_KEY, "received_at", "trade_id", "_messages")
+        .select(*FRAME_KEY, "received_at", "trade_id", "pair", "_messages")
     )
 
 

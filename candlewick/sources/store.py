@@ -74,8 +74,11 @@ def _committed_try(spark: SparkSession, batch: str) -> str | None:
 
 
 def batch_committed(spark: SparkSession, root: str, label: str) -> bool:
-    """True once some try at writing the batch was committed."""
-    return _committed_try(spark, batch_path(root, label)) is not None
+    """True once some try at writing the batch was committed, also if it has been merged with others since."""
+    if _committed_try(spark, batch_path(root, label)) is not None:
+        return True
+    merged = _merged_labels(spark, root)
+    return merged is not None and not merged.filter(merged["label"] == label).isEmpty()
 
 
 def write_batch(df: DataFrame, root: str, label: str) -> bool:
@@ -97,3 +100,45 @@ def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
     batches = (_committed_try(spark, f"{root}/{name}") for name in _children(spark, root, "batch="))
     paths = [b for b in batches if b]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+MERGED = "merged"
+
+
+def _merged_labels(spark: SparkSession, root: str) -> DataFrame | None:
+    path = f"{root.rstrip('/')}/{MERGED}"
+    return spark.read.schema("label string").parquet(path) if exists(spark, f"{path}/_SUCCESS") else None
+
+
+def merge_batches(spark: SparkSession, root: str, new_root: str, rows: DataFrame | None = None) -> None:
+    """Write the log at ``root`` as one batch of a new log; ``rows`` may stand for what its batches hold.
+
+    The labels of the merged batches are kept, so a late retry of one of those runs still writes nothing.
+    """
+    root = root.rstrip("/")
+    labels = {name.split("=", 1)[1]: _committed_try(spark, f"{root}/{name}") for name in _children(spark, root, "batch=")}
+    done = {label: path for label, path in labels.items() if path}
+    if not done:
+        return
+    write_batch(spark.read.parquet(*done.values()) if rows is None else rows, new_root, MERGED)
+    names = spark.createDataFrame([(label,) for label in done if label != MERGED], "label string")
+    earlier = _merged_labels(spark, root)
+    (names if earlier is None else names.union(earlier)).coalesce(1).write.parquet(f"{new_root.rstrip('/')}/{MERGED}")
+
+
+def tables(spark: SparkSession, store_dir: str) -> list[str]:
+    """Names of the table folders in a store; stream checkpoints and the outputs of streaming sinks are none."""
+    names = (n for n in _children(spark, store_dir, "") if not n.startswith(("_", ".")))
+    return [n for n in names if not exists(spark, f"{store_dir}/{n}/_spark_metadata")]
+
+
+def compact_table(spark: SparkSession, root: str, new_root: str) -> None:
+    """Copy a table into a new folder with as few files as its size needs: the current version of a replaced
+    table, all committed batches of a log as one, or all files of a plain folder."""
+    if _children(spark, root, "version="):
+        if _newest_version(spark, root):
+            replace(read_latest(spark, root, None), new_root)
+    elif _children(spark, root, "batch="):
+        merge_batches(spark, root, new_root)
+    elif exists(spark, f"{root}/_SUCCESS"):
+        append(spark.read.parquet(root), new_root)

@@ -30,6 +30,7 @@ KEYS = {
     "recent_candles": None,
     "exclude_leveraged": ["quote"],
     "exclude_stablecoins": ["quote"],
+    "candle_gaps": ["base", "quote", "period", "range_start"],
     "shortlist_history": ["as_of", "quote"],
 }
 
@@ -40,7 +41,7 @@ def test_screen_job_matches_sql(spark, sf_dir, name):
 
 
 @pytest.mark.parametrize("name", ["build_shortlist", "eligible_universe", "moving_averages", "screen_diagnostics",
-                                  "liquid_by_volume", "latest_moving_averages", "candle_history", "shortlist_history"])
+                                  "liquid_by_volume", "latest_moving_averages", "candle_history", "candle_gaps", "shortlist_history"])
 def test_screen_job_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(js, name)(spark, odd_dir), sql_for(name), odd_dir, KEYS[name], rel=1e-5)
 
