@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlewick import params, schemas
 from candlewick.functions.timeutil import ts_lit
 from candlewick.operators.candles import select_series
+from candlewick.session import shared_dir
 from candlewick.sources import payloads as pl
 from candlewick.sources import store
 
@@ -60,9 +61,17 @@ def first_writes(decoded: DataFrame) -> DataFrame:
 
 
 def new_candles(payloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows to append: first writes of keys that the store does not hold yet."""
-    fresh = first_writes(pl.candle_ingest(payloads, with_position=True))
-    return fresh.join(stored.select(*schemas.CANDLE_KEY), schemas.CANDLE_KEY, "left_anti")
+    """Rows to append: first writes of keys that the store does not hold yet.
+
+    Only the stored candles of the new rows' time range are read, however long the history is.
+    """
+    shared_dir(payloads.sparkSession)
+    fresh = first_writes(pl.candle_ingest(payloads, with_position=True)).checkpoint(eager=True)
+    first, last = fresh.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    if first is None:
+        return fresh
+    near = stored.filter(F.col("timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    return fresh.join(near.select(*schemas.CANDLE_KEY), schemas.CANDLE_KEY, "left_anti")
 
 
 def ingest_candles(spark: SparkSession, payloads: DataFrame, candle_paths: list[str], store_dir: str) -> DataFrame:
