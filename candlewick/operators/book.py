@@ -6,8 +6,9 @@ may move a level to the other side. A snapshot replaces the book; a delta upsert
 * ``book_at`` and ``top_of_book`` need only the final book, which is an aggregate: the last snapshot,
   then the last write per price key after it, less removals. No replay.
 * ``quote_stream`` needs the top of book after every message, which is inherently sequential. Each
-  connection's messages are cut at its snapshots (a snapshot resets the book, so the pieces are
-  independent) and each piece is replayed in one pandas group with a heap per side.
+  connection's messages are cut at its snapshots, which reset the book, and every ``PIECE_FRAMES`` frames.
+  A piece in between starts with the levels the book holds there, which are an aggregate again, so the pieces
+  are independent and each is replayed in one pandas group with a heap per side.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from candlewick import params
 from candlewick.functions.numbers import spread_over_ask, spread_over_bid
 from candlewick.sources import frames as fr
 
+PIECE_FRAMES = 50_000
 
 
 def msg_key():
@@ -87,13 +89,12 @@ def top_of_book(frames: DataFrame) -> DataFrame:
 
 QUOTE_SCHEMA = (
     "conn_id long, trade_id long, sequence long, position int, event_time timestamp, is_snapshot boolean, "
-    "bid double, bid_size double, ask double, ask_size double, attempt boolean, moved boolean, last boolean, clock timestamp"
+    "bid double, bid_size double, ask double, ask_size double"
 )
-QUOTE_COLUMNS = ["conn_id", "trade_id", "sequence", "position", "event_time", "is_snapshot", "bid", "bid_size", "ask", "ask_size"]
 
 
 class Book:
-    """One connection's book between two snapshots: price text to level, with a lazy heap per side."""
+    """One connection's book: price text to level, with a lazy heap per side."""
 
     def __init__(self):
         self.levels: dict[str, tuple[str, float, float, int]] = {}
@@ -130,8 +131,8 @@ class Book:
         return sum(size for s, price, size, _ in self.levels.values() if s == side and low <= price <= high)
 
 
-def _replay_epoch(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFrame:
-    """Replay one snapshot-to-snapshot piece of a connection; one output row per message.
+def _replay_piece(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFrame:
+    """Replay one piece of a connection; one output row per message.
 
     With ``fraction`` each row also has the depth of both sides within that fraction of the mid price."""
     seq = pdf["sequence"].to_numpy()
@@ -147,10 +148,7 @@ def _replay_epoch(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFr
     n = len(marks)
     top = np.full((4, n), np.nan)
     depth = np.full((2, n), np.nan)
-    attempt = np.zeros(n, dtype=bool)
-    moved = np.zeros(n, dtype=bool)
-    book = Book()
-    have_two_sided, last_bid, m = False, None, 0
+    book, m = Book(), 0
     for i in range(len(kind)):
         k = kind[i]
         if k == WRITE:
@@ -164,30 +162,20 @@ def _replay_epoch(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFr
                 top[0, m], top[1, m] = bid, bid_size
             if ask is not None:
                 top[2, m], top[3, m] = ask, ask_size
-            if bid is not None and ask is not None:
-                attempt[m] = not have_two_sided
-                moved[m] = not have_two_sided or bid != last_bid
-                have_two_sided, last_bid = True, bid
-                if fraction is not None:
-                    mid = (bid + ask) / 2
-                    near = mid * (1 - fraction), mid * (1 + fraction)
-                    depth[:, m] = book.depth("bid", *near), book.depth("ask", *near)
+            if fraction is not None and bid is not None and ask is not None:
+                mid = (bid + ask) / 2
+                near = mid * (1 - fraction), mid * (1 + fraction)
+                depth[:, m] = book.depth("bid", *near), book.depth("ask", *near)
             m += 1
     at = order[marks]
-    times = pdf["event_time"].to_numpy()[at]
-    two_sided = ~np.isnan(top[0]) & ~np.isnan(top[2])
-    last = np.zeros(n, dtype=bool)
-    last[np.flatnonzero(two_sided)[-1:]] = True
-    clock = np.maximum.accumulate(np.where(two_sided, times, times.min())) if n else times
     quotes = pd.DataFrame({
         "conn_id": np.full(n, pdf["conn_id"].iloc[0], dtype="int64"),
         "trade_id": pdf["trade_id"].to_numpy()[at].astype("int64"),
         "sequence": seq[at].astype("int64"),
         "position": pos[at].astype("int32"),
-        "event_time": times,
+        "event_time": pdf["event_time"].to_numpy()[at],
         "is_snapshot": pdf["is_snapshot"].to_numpy()[at].astype(bool),
         "bid": top[0], "bid_size": top[1], "ask": top[2], "ask_size": top[3],
-        "attempt": attempt, "moved": moved, "last": last, "clock": clock,
     })
     return quotes if fraction is None else quotes.assign(bid_depth=depth[0], ask_depth=depth[1])
 
@@ -225,35 +213,67 @@ def message_write_rows(messages: DataFrame) -> DataFrame:
     ).select(*keep, "is_snapshot", "_sub", "_w.*")
 
 
-def replay_input(messages: DataFrame) -> DataFrame:
-    """Latched messages cut into snapshot pieces (``_epoch`` = key of the last snapshot), as write rows."""
+def _write_rows(latched: DataFrame, piece_frames: int) -> DataFrame:
+    """Write rows of the messages from the first snapshot on, with the key of their last snapshot (``_epoch``)
+    and the number of their piece (``_piece``)."""
     w = Window.partitionBy("conn_id").orderBy("sequence", "position").rowsBetween(Window.unboundedPreceding, 0)
-    with_epoch = messages.withColumn("_epoch", F.max(F.when(F.col("tag") == "i", msg_key())).over(w)).filter(
-        F.col("_epoch").isNotNull()
-    )
-    rows = message_write_rows(with_epoch.select("conn_id", "trade_id", "sequence", "position", "received_at", "_epoch",
-                                                "tag", "_elems"))
+    cut = fr.message_rows(latched).withColumns({
+        "_epoch": F.max(F.when(F.col("tag") == "i", msg_key())).over(w),
+        "_piece": F.floor(F.count_if(F.col("position") == 0).over(w) / piece_frames),
+    }).filter(F.col("_epoch").isNotNull())
+    rows = message_write_rows(cut.select("conn_id", "trade_id", "sequence", "position", "received_at", "_epoch", "_piece", "tag", "_elems"))
     return rows.withColumnRenamed("received_at", "event_time")
 
 
-def quotes_with_flags(frames: DataFrame) -> DataFrame:
-    """``quote_stream`` rows plus ``attempt`` (first two-sided quote since the snapshot) and ``moved``
-    (two-sided and its bid differs from the previous two-sided quote's, or the first one), ``last`` (the last
-    two-sided quote before the next snapshot) and ``clock`` (latest time of any two-sided quote since the snapshot)."""
-    rows = replay_input(latched_messages(frames))
-    return rows.groupBy("conn_id", "_epoch").applyInPandas(lambda pdf: _replay_epoch(pdf), QUOTE_SCHEMA)
-
+def _opening_levels(rows: DataFrame) -> DataFrame:
+    """The levels that a book holds where a piece begins, as write rows before all others of the piece.
 
-def quote_stream(frames: DataFrame) -> DataFrame:
+    A price text keeps its last write of one piece up to the piece that writes it next.
+    """
+    end = F.max("_piece").over(Window.partitionBy("conn_id", "_epoch"))
+    last = rows.withColumn("_end", end).filter(F.col("_kind") == WRITE).groupBy("conn_id", "_epoch", "price_key", "_piece").agg(
+        F.first("trade_id").alias("trade_id"), F.first("_end").alias("_end"),
+        F.max_by(F.struct("side", "price", "size", "removal"), F.struct("sequence", "position", "_sub")).alias("_w"))
+    following = F.lead("_piece").over(Window.partitionBy("conn_id", "_epoch", "price_key").orderBy("_piece"))
+    held = last.withColumn("_until", F.coalesce(following, "_end")).filter(
+        ~F.coalesce("_w.removal", F.lit(False)) & (F.col("_until") > F.col("_piece")))
+    return held.select(
+        "conn_id", "trade_id", F.lit(-(2**63)).alias("sequence"), F.lit(0).alias("position"), F.lit(None).cast("timestamp").alias("event_time"),
+        "_epoch", F.explode(F.sequence(F.col("_piece") + 1, "_until")).alias("_piece"), F.lit(False).alias("is_snapshot"),
+        F.lit(0).alias("_sub"), "price_key", "_w.side", "_w.price", "_w.size", "_w.removal", F.lit(WRITE).alias("_kind"))
+
+
+def _replayed(frames: DataFrame, piece_frames: int, schema: str, fraction: float | None = None) -> DataFrame:
+    """All pieces replayed. Opening levels are worked out for connections longer than a piece; others have none."""
+    latched = fr.latched_frames(frames)
+    long = latched.withColumn("_frames", F.count("*").over(Window.partitionBy("conn_id"))).filter(F.col("_frames") >= piece_frames)
+    rows = _write_rows(latched, piece_frames).unionByName(_opening_levels(_write_rows(long.drop("_frames"), piece_frames)))
+    return rows.groupBy("conn_id", "_epoch", "_piece").applyInPandas(lambda pdf: _replay_piece(pdf, fraction), schema)
+
+
+def quote_stream(frames: DataFrame, piece_frames: int = PIECE_FRAMES) -> DataFrame:
     """Top of book after every latched-channel message once the connection has had a snapshot."""
-    return quotes_with_flags(frames).select(*QUOTE_COLUMNS)
+    return _replayed(frames, piece_frames, QUOTE_SCHEMA)
+
+
+def quotes_with_flags(frames: DataFrame, piece_frames: int = PIECE_FRAMES) -> DataFrame:
+    """Two-sided quotes with ``attempt`` (the first since the snapshot), ``moved`` (its bid differs from the one
+    before, or it is the first), ``last`` (the last before the next snapshot) and ``clock`` (latest time since the snapshot)."""
+    since = Window.partitionBy("conn_id").orderBy("sequence", "position").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = quote_stream(frames, piece_frames).withColumn("_epoch", F.count_if("is_snapshot").over(since))
+    w = Window.partitionBy("conn_id", "_epoch").orderBy("sequence", "position")
+    before = F.lag("bid").over(w)
+    return quotes.filter(F.col("bid").isNotNull() & F.col("ask").isNotNull()).withColumns({
+        "attempt": before.isNull(),
+        "moved": before.isNull() | (F.col("bid") != before),
+        "last": F.lead("bid").over(w).isNull(),
+        "clock": F.max("event_time").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    }).drop("_epoch")
 
 
-def book_depth(frames: DataFrame, fraction: float = params.STOP_LOSS) -> DataFrame:
+def book_depth(frames: DataFrame, fraction: float = params.STOP_LOSS, piece_frames: int = PIECE_FRAMES) -> DataFrame:
     """Size on both sides within ``fraction`` of the mid price after every message: can a position be sold at its bid?"""
-    rows = replay_input(latched_messages(frames))
-    replayed = rows.groupBy("conn_id", "_epoch").applyInPandas(
-        lambda pdf: _replay_epoch(pdf, fraction), f"{QUOTE_SCHEMA}, bid_depth double, ask_depth double")
+    replayed = _replayed(frames, piece_frames, f"{QUOTE_SCHEMA}, bid_depth double, ask_depth double", fraction)
     return replayed.select("conn_id", "sequence", "position", ((F.col("bid") + F.col("ask")) / 2).alias("mid"), "bid_depth", "ask_depth")
 
 

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from candlewick.jobs import book as jb
+from candlewick.operators import book
 from tests.plain_book import Replay
 from tests.conftest import data_root
 
@@ -54,6 +55,15 @@ def test_quote_stream(spark, case):
     assert got == want
 
 
+def test_long_connections_are_replayed_in_pieces(spark, case):
+    data_dir, ref = case
+    frames = spark.read.parquet(os.path.join(data_dir, "frames.parquet"))
+    cut = book.quote_stream(frames, piece_frames=20)
+    cols = cut.columns
+    want = sorted((c, tr, s, p, _ts(t), snap, *top) for c, tr, s, p, t, snap, *top in ref.quote_stream())
+    assert sorted(_rows(cut, cols)) == want
+
+
 def test_book_at_and_top(spark, case):
     data_dir, ref = case
     books = ref.final_books()
