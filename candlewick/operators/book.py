@@ -248,7 +248,9 @@ def _replayed(frames: DataFrame, piece_frames: int, schema: str, fraction: float
     latched = fr.latched_frames(frames)
     long = latched.withColumn("_frames", F.count("*").over(Window.partitionBy("conn_id"))).filter(F.col("_frames") >= piece_frames)
     rows = _write_rows(latched, piece_frames).unionByName(_opening_levels(_write_rows(long.drop("_frames"), piece_frames)))
-    return rows.groupBy("conn_id", "_epoch", "_piece").applyInPandas(lambda pdf: _replay_piece(pdf, fraction), schema)
+    piece = ["conn_id", "_epoch", "_piece"]
+    # Without the explicit shuffle all pieces of a connection would stay in one task.
+    return rows.repartition(*piece).groupBy(*piece).applyInPandas(lambda pdf: _replay_piece(pdf, fraction), schema)
 
 
 def quote_stream(frames: DataFrame, piece_frames: int = PIECE_FRAMES) -> DataFrame:
