@@ -12,6 +12,8 @@ sequence. Two documents are linked if their sets have a Jaccard similarity of ``
   part; they are dealt out to random blocks, each tree anew, and all compared with the smallest id of the node.
 * Small nodes are compared exhaustively by their tokens. Pairs that may be similar enough are confirmed
   on the full sets; in larger nodes, as many as bind every document to its group (``likely_pairs``).
+* The trees may pass over a link, above all between pages that share a long template. So all pairs of different
+  groups that share one of their rarest shingles are then confirmed too (``open_pairs``), which leaves out no link.
 
 Null and empty texts have no shingles and are linked with nothing. A row without ``doc_id`` is never
 linked and has no component. Repeated rows are in one class. Extra columns are passed over.
@@ -40,6 +42,9 @@ PARTNERS = 12
 LIKELY = 0.60
 #: Share of equal tokens from which a pair is all but certainly similar enough: three standard deviations above.
 SURE = 0.87
+#: Shingles are counted in one document of so many, in so many counters; the counts only set the order of comparison.
+SAMPLED = 16
+COUNTERS = 2**22
 SEED = 11
 DESCRIBED = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch binary, nodes array<long>"
 
@@ -171,6 +176,65 @@ def candidate_pairs(described: DataFrame, node_rows: int = NODE_ROWS, depth: int
     return pairs.distinct()
 
 
+def _common_counts(docs: DataFrame) -> np.ndarray:
+    """How often shingles occur in one document of ``SAMPLED``, summed over all with the same low bits."""
+
+    def count(batches):
+        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        for pdf in batches:
+            for text in pdf["text"]:
+                counts[(shingles(text, hashes) % np.uint64(COUNTERS)).astype(np.int64)] += 1
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"at": at, "n": counts[at]})
+
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    found = sample.mapInPandas(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``size`` of its set and its ``rare`` shingles, rarest first: as many as a linked set cannot all lack."""
+    counts = docs.sparkSession.sparkContext.broadcast(_common_counts(docs))
+
+    def rarest(batches):
+        hashes = WordHashes()
+        for pdf in batches:
+            rows = []
+            for doc_id, text in zip(pdf["doc_id"], pdf["text"]):
+                s = shingles(text, hashes)
+                s = s[np.argsort(counts.value[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
+                rows.append((doc_id, len(s), s[: len(s) - -(-SIMILARITY * len(s) // 100) + 1].astype(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "rare"])
+
+    return docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(rarest, "doc_id long, size long, rare array<long>")
+
+
+def open_pairs(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` of different groups that can be linked; ``groups`` has ``doc_id`` and ``component``.
+
+    In one order of all shingles, the first one that two linked sets share is early in both, and enough
+    shingles follow it in both. In the smaller set it is earlier still (``early``). Groups that are one already
+    need no more pairs, so of each shingle only the documents outside its largest group are compared with all.
+    """
+    rare = saved(_rare_shingles(docs).join(groups, "doc_id"), "rare-shingles")
+    rows = rare.select("doc_id", "component", "size", F.posexplode("rare").alias("at", "shingle")).select(
+        "shingle", "doc_id", "component", "size", (F.col("size") - F.col("at")).alias("left"))
+    early = (100 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("size")
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(early).alias("early"))
+    rows = saved(rows.join(mixed.filter("early and low < high").select("shingle"), "shingle", "left_semi"), "shared-shingles")
+    largest = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"))
+    rows = saved(rows.join(largest, "shingle").select("*", early.alias("early"), (F.col("component") != F.col("largest")).alias("outside")), "shared-shingles")
+    x, y = rows.filter("early").alias("x"), rows.alias("y")
+    linkable = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.size") <= F.col("y.size"))
+                & ((100 + SIMILARITY) * F.least("x.left", "y.left") >= SIMILARITY * (F.col("x.size") + F.col("y.size"))))
+    pairs = x.filter("outside").join(y, linkable).select("x.doc_id", F.col("y.doc_id").alias("other")).union(
+        x.filter("not outside").join(y.filter("outside"), linkable).select("x.doc_id", "y.doc_id"))
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough.
 
@@ -201,6 +265,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = described.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     pairs = saved(candidate_pairs(first), "candidate-pairs")
     found = components(confirmed_links(docs, pairs))
+    groups = classes.select(F.col("class_id").alias("id")).join(found, "id", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component"))
+    rest = confirmed_links(docs, saved(open_pairs(docs, groups), "open-pairs"))
+    found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
     grouped = classes.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

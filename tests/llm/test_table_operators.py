@@ -70,6 +70,21 @@ def test_large_nodes_branch_and_are_dealt_into_blocks(spark, depth):
     assert [found.get(i, i) for i in range(len(texts))] == [c for _, c in plain_groups(texts)]
 
 
+def template_pages(n_pages, n_copied, seed=5):
+    """Made-up pages that share a template, 72 % alike; each of the first ``n_copied`` has a copy that is 76 to 79 % like it."""
+    rng = random.Random(seed)
+    words = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    template, own = words(158), [words(30) for _ in range(n_pages)]
+    copies = [[*o[: rng.randint(9, 12)], *words(19)] for o in own[:n_copied]]
+    return [" ".join(o + template) for o in own + copies]
+
+
+def test_copies_among_many_template_pages_are_linked(spark):
+    texts = template_pages(3000, 150)
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i if i < 3000 else i - 3000 for i in range(3150)}
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = copied_texts(2)
     docs = documents(spark, texts)
