@@ -232,7 +232,23 @@ def open_pairs(docs: DataFrame, groups: DataFrame) -> DataFrame:
                 & ((100 + SIMILARITY) * F.least("x.left", "y.left") >= SIMILARITY * (F.col("x.size") + F.col("y.size"))))
     pairs = x.filter("outside").join(y, linkable).select("x.doc_id", F.col("y.doc_id").alias("other")).union(
         x.filter("not outside").join(y.filter("outside"), linkable).select("x.doc_id", "y.doc_id"))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    return _enough_in_common(saved(pairs, "open-pairs"), rare)
+
+
+def _enough_in_common(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """``pairs`` without those that share too few rare shingles to be linked, even if they shared all others.
+
+    Only 16 bits of a shingle are compared, which can make the number shared too high but never too low.
+    """
+    bits = F.transform("rare", lambda s: (F.pmod(s, F.lit(2**16)) - 2**15).cast("short"))
+    short = saved(rare.select("doc_id", "size", bits.alias("bits")).dropDuplicates(["doc_id"]), "short-shingles")
+    side = lambda n: short.select(F.col("doc_id").alias(n), F.col("size").alias(f"size_{n}"), F.col("bits").alias(f"bits_{n}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    repeated = F.size("bits_a") - F.size(F.array_distinct("bits_a"))
+    shared = F.size(F.array_intersect("bits_a", "bits_b")) + repeated
+    others = F.greatest(F.col("size_a") - F.size("bits_a"), F.col("size_b") - F.size("bits_b"))
+    return both.filter((100 + SIMILARITY) * (shared + others) >= SIMILARITY * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -267,7 +283,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(confirmed_links(docs, pairs))
     groups = classes.select(F.col("class_id").alias("id")).join(found, "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("component"))
-    rest = confirmed_links(docs, saved(open_pairs(docs, groups), "open-pairs"))
+    rest = confirmed_links(docs, saved(open_pairs(docs, groups), "linkable-pairs"))
     found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
     grouped = classes.join(found.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component"))

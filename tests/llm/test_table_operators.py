@@ -85,6 +85,13 @@ def test_copies_among_many_template_pages_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i if i < 3000 else i - 3000 for i in range(3150)}
 
 
+def test_links_that_no_node_proposes_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda described: spark.createDataFrame([], "a long, b long"))
+    texts = copied_texts(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [c for _, c in plain_groups(texts)]
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = copied_texts(2)
     docs = documents(spark, texts)
