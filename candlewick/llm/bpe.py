@@ -3,7 +3,9 @@
 A long text is cut before encoding, but only where the split pattern always begins a new match: after
 a letter or digit that is followed by ASCII white space or punctuation. No alternative of the pattern
 goes on from a letter or digit to such a character, so the pieces give the ids of the whole text.
-A text without such a place stays in one piece. Null texts are empty and have no ids.
+A text without such a place stays in one piece, except at very long white space: of a run before another
+character the pattern takes all but the last one as one match, which is encoded as it is. Null texts are
+empty and have no ids.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_CHARS = 50_000
 SAFE_CUT = re.compile(r"""(?<=[^\W_])(?=[ \n\t.,;:!?()"'-])""")
+#: The pattern's white space, in runs that its backtracking could not get through.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 ENCODED = "ids binary, decoded binary"
 
 _encodings: dict[int, tiktoken.Encoding] = {}
@@ -35,7 +39,7 @@ def read_ranks(path: str) -> bytes:
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoding for the contents of a rank file, built once per worker."""
+    """The encoding for the contents of a rank file, built once a task."""
     key = hash(ranks)
     if key not in _encodings:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
@@ -57,7 +61,14 @@ def pieces(text: str, size: int = PIECE_CHARS):
 
 def encode(text: str | None, enc: tiktoken.Encoding) -> np.ndarray:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return np.concatenate([np.asarray(enc.encode_ordinary(p), "<u4") for p in pieces(text or "")])
+    text, ids, start = text or "", [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > PIECE_CHARS // 3 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += [enc.encode_ordinary(p) for p in pieces(text[start : run.start()])]
+        ids.append(enc._encode_single_piece(text[run.start() : end]))
+        start = end
+    ids += [enc.encode_ordinary(p) for p in pieces(text[start:])]
+    return np.concatenate([np.asarray(i, "<u4") for i in ids])
 
 
 def decode(ids: np.ndarray, enc: tiktoken.Encoding) -> bytes:
@@ -91,11 +102,10 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     Columns of these names that are there already are replaced.
     """
-    own = ["token_ids", "n_tokens", "decoded"]
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
-    out = docs.select(*rest, encoder(docs.sparkSession, rank_file)("text").alias("_tokens"))
-    return out.select(*rest, F.col("_tokens.ids").alias("token_ids"), n_tokens("_tokens.ids").alias("n_tokens"),
-                      F.col("_tokens.decoded").alias("decoded"))
+    rest = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    out = docs.select(F.struct(*[f"`{c}`" for c in rest]).alias("row"), encoder(docs.sparkSession, rank_file)("text").alias("tokens"))
+    return out.select("row.*", F.col("tokens.ids").alias("token_ids"), n_tokens("tokens.ids").alias("n_tokens"),
+                      F.col("tokens.decoded").alias("decoded"))
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:

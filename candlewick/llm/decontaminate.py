@@ -1,24 +1,26 @@
 """Benchmark decontamination by spaced seeds: find benchmark passages in documents even if words were changed.
 
-A seed hashes some words of a short window and ignores the others, by a fixed mask. The two masks are
-chosen so that any 12 words with at most two replaced still share a seed with the original. Seeds of
-documents and benchmark items are joined; around every hit the words are laid side by side, and a
-document is contaminated if 10 of 12 neighbouring words agree (five in six for shorter items).
-
-Words are runs of letters and digits, in lower case. Null and empty texts have none. Items of fewer than
-six words are too short to be told from chance and match nothing. Repeated rows, of documents or items,
-give the same result each. Only DataFrame functions are used.
+A seed hashes some words of a short window and ignores the others, by a fixed mask. The two masks for items
+of nine words or more are chosen so that any 12 words with at most two replaced still share a seed with the
+original. Seeds of documents and benchmark items are joined; around every hit the words are laid side by
+side, and a document is contaminated if 10 of 12 neighbouring words agree.
+
+Items of six to eight words may have one word replaced: three words at one of their ends are then still
+the same. Shorter items match word for word only. Seeds for short items are made only if there are any.
+
+Words are runs of letters and digits, in lower case. Null and empty texts have none. Repeated rows, of
+documents or items, give the same result each. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Positions of the words that a seed hashes, counted from its first word.
 MASKS = ((0, 1, 3, 7, 8), (0, 1, 2, 4, 5))
+#: From this many words on an item has seeds of ``MASKS``; from ``SHORT`` on one word may be replaced.
+LONG, SHORT = 9, 6
 WINDOW = 12
 LEAST_EQUAL = 10
 #: Most benchmark seeds that are sent to every task; with more, both sides are shuffled by seed.
@@ -30,27 +32,35 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds_of_mask(words: Column, n_words: Column, number: int) -> Column:
-    mask = MASKS[number]
-    seed = lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + at) for at in mask])
-    none = F.array().cast("array<bigint>")
-    return F.when(n_words > mask[-1], F.transform(F.sequence(F.lit(0), n_words - mask[-1] - 1), seed)).otherwise(none)
+def masks_for(items: DataFrame) -> list[tuple[tuple[int, ...], int, int]]:
+    """(mask, fewest words, most words) of the masks that these items need; reads their word hashes in ``words``."""
+    lengths = {r["n"] for r in items.select(F.least(F.size("words"), F.lit(LONG)).alias("n")).distinct().collect()}
+    masks = [(mask, LONG, 2**31 - 1) for mask in MASKS]
+    masks += [((0, 1, 2), SHORT, LONG - 1)] if lengths & set(range(SHORT, LONG)) else []
+    return masks + [(tuple(range(n)), n, n) for n in sorted(lengths & set(range(1, SHORT)))]
+
 
+def seeds(df: DataFrame, key: str, masks, of_items: bool = False) -> DataFrame:
+    """``key``, ``seed`` and ``at`` (first word) of every seed; reads ``key`` and the word hashes in ``words``.
 
-def seeds(df: DataFrame, key: str) -> DataFrame:
-    """``key``, ``seed`` and ``at`` (first word) of every seed; reads ``key`` and the word hashes in ``words``."""
-    n = F.size("words")
-    rows = df.withColumn("n_words", n).select(
-        key, "n_words", F.posexplode(F.concat(*[_seeds_of_mask(F.col("words"), F.col("n_words"), m) for m in range(len(MASKS))])).alias("i", "seed"))
-    first = F.greatest(F.col("n_words") - MASKS[0][-1], F.lit(0))
-    return rows.select(key, "seed", F.when(F.col("i") < first, F.col("i")).otherwise(F.col("i") - first).alias("at"))
+    An item has seeds only of the masks for its length, a document of all.
+    """
+
+    def of_mask(number: int):
+        mask, fewest, most = masks[number]
+        seed = lambda i: F.struct(F.xxhash64(F.lit(number), *[F.get("words", i + at) for at in mask]).alias("seed"), i.alias("at"))
+        holds = F.size("words").between(max(fewest, mask[-1] + 1) if of_items else mask[-1] + 1, most if of_items else 2**31 - 1)
+        return F.when(holds, F.transform(F.sequence(F.lit(0), F.size("words") - mask[-1] - 1), seed)).otherwise(
+            F.array().cast("array<struct<seed:bigint,at:int>>"))
 
+    return df.select(key, F.explode(F.concat(*map(of_mask, range(len(masks))))).alias("s")).select(key, "s.seed", "s.at")
 
-def _most_equal(words: Column, hit: Column) -> Column:
-    """Most words that agree in any window of the item when it is laid over the document at the hit."""
-    n = F.size(hit["words"])
+
+def _most_equal(words: Column, item: Column, shift: Column) -> Column:
+    """Most words that agree in any window of the item when it is laid over the document at ``shift``."""
+    n = F.size(item)
     window = F.least(n, F.lit(WINDOW))
-    equal = F.transform(hit["words"], lambda w, i: F.get(words, hit["shift"] + i).eqNullSafe(w).cast("int"))
+    equal = F.transform(item, lambda w, i: F.get(words, shift + i).eqNullSafe(w).cast("int"))
     total = lambda s: F.aggregate(F.slice(equal, s + 1, window), F.lit(0), lambda a, b: a + b)
     return F.array_max(F.transform(F.sequence(F.lit(0), n - window), total))
 
@@ -61,22 +71,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Reads ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``. ``text_key`` is ``text_key(docs.text)``.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    item_seeds = seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()
+    masks = masks_for(items)
+    item_seeds = seeds(items, "item_id", masks, of_items=True).withColumnRenamed("at", "item_at").distinct()
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     texts = docs.select(text_key("text"), word_hashes(F.col("text")).alias("words"))
     hits = (
-        seeds(texts, "text_key").join(item_seeds, "seed")
+        seeds(texts, "text_key", masks).join(item_seeds, "seed")
         .select("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-        .join(items.dropDuplicates(["item_id", "words"]), "item_id")
-        .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("hits"))
-    )
-    least = lambda hit: F.ceil(F.least(F.size(hit["words"]), F.lit(WINDOW)) * LEAST_EQUAL / WINDOW)
-    found = F.filter("hits", lambda hit: _most_equal(F.col("words"), hit) >= least(hit))
-    return (
-        texts.join(hits, "text_key").select("text_key", F.array_distinct(F.transform(found, lambda h: h["item_id"])).alias("item_ids"))
-        .filter(F.size("item_ids") > 0)
+        .join(items.dropDuplicates(["item_id", "words"]).withColumnRenamed("words", "item"), "item_id")
     )
+    # Every hit is checked on its own, so a text with very many of them needs no more memory than one with a few.
+    equal = _most_equal(F.col("words"), F.col("item"), F.col("shift"))
+    least = F.ceil(F.least(F.size("item"), F.lit(WINDOW)) * LEAST_EQUAL / WINDOW)
+    return texts.join(hits, "text_key").filter(equal >= least).groupBy("text_key").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def text_key(text: str) -> Column:
@@ -85,12 +93,13 @@ def text_key(text: str) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all other rows and columns stay as they are."""
-    leaks = contaminated(docs, benchmark).select(F.col("text_key").alias("_leak")).distinct()
-    return docs.join(leaks, text_key("text") == F.col("_leak"), "left_anti")
+    leaks = contaminated(docs, benchmark).select("text_key")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), text_key("text"))
+    return rows.join(leaks, "text_key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document that holds a benchmark passage, with the items it holds."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    leaks = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).dropDuplicates(["text_key"])
+    leaks = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.select("doc_id", text_key("text")).join(leaks, "text_key").select("doc_id", F.sort_array("item_ids").alias("item_ids"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import saved, with_text
 from candlewick.llm.words import WordHashes, split_words, window_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -81,15 +81,16 @@ def _report(batches):
     hashes = WordHashes()
     names = [c.split()[0] for c in REPORT.split(", ")]
     for pdf in batches:
-        rows = [(i, h, _key((t or "").encode()), *describe(t, hashes))
-                for i, h, t in zip(pdf["doc_id"].astype("Int64"), pdf["host"], pdf["text"])]
+        rows = [(i, h, k, *describe(t, hashes))
+                for i, h, k, t in zip(pdf["doc_id"].astype("Int64"), pdf["host"], pdf["text_key"], pdf["text"])]
         yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
 
 def document_verdicts(docs: DataFrame, line_limit: int = LINE_LIMIT, most_removed: float = MOST_REMOVED) -> DataFrame:
     """Per document its statistics, ``removed`` (keys of the lines to remove; null: none), ``removed_words``,
     ``base_failed`` and ``kept``. Reads ``doc_id``, ``text`` and the host in ``source``."""
-    reports = saved(docs.select("doc_id", F.col("source").alias("host"), "text").mapInPandas(_report, REPORT), "line-reports")
+    texts = docs.select("doc_id", F.col("source").alias("host"), text_key("text").alias("text_key"), "text")
+    reports = saved(texts.mapInPandas(_report, REPORT), "line-reports")
     lines = reports.select("doc_id", "host", "text_key", F.explode("lines").alias("line"))
     common = (
         lines.select("host", "line", "text_key").distinct()
@@ -131,18 +132,14 @@ def clean_documents(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` without rejected documents and without their common lines; same columns, ``n_chars`` brought up to date."""
     verdicts = document_verdicts(docs, **limits)
     kept = verdicts.filter("kept").select("host", "text_key", "removed").dropDuplicates(["host", "text_key"])
-    keyed = docs.withColumn("_text_key", text_keys("text")).alias("d")
-    k = kept.alias("k")
-    joined = keyed.join(k, F.col("d.source").eqNullSafe(F.col("k.host")) & (F.col("d._text_key") == F.col("k.text_key")))
-    cleaned = joined.select("d.*", without_lines("d.text", "k.removed").alias("_cleaned"))
-    new = {"text": F.col("_cleaned"), "n_chars": F.char_length("_cleaned").cast("long")}
-    return cleaned.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
-
-
-@F.pandas_udf(T.LongType())
-def text_keys(text: pd.Series) -> pd.Series:
-    """Hash of each whole text; null counts as empty."""
-    return pd.Series([_key((t or "").encode()) for t in text], dtype="int64")
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.col("source").alias("of_host"), text_key("text").alias("of_text"))
+    joined = rows.join(kept, F.col("of_host").eqNullSafe(F.col("host")) & (F.col("of_text") == F.col("text_key")))
+    return with_text(joined.select("row", without_lines("row.text", "removed").alias("text")), docs.columns)
+
+
+def text_key(text: str) -> F.Column:
+    """Hash of a whole text; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Fixed patterns find what is written in the usual way. A character tagger, trained on spans that the
 patterns find and on the same data written otherwise ("ann @ mail.example", "(988) 555-2485"), adds what
 they miss. It reads overlapping windows around every digit and ``@`` of the whole text, as no kind of
-personal data here is without them, and the windows' spans are reconciled over the text: spans cut by a
-window's edge give way to those of the next window, and of overlapping spans the surest stays. Spans of
+personal data here is without them, up to the ends of the words nearby, and the windows' spans are reconciled
+over the text: spans cut by a window's edge give way to those of the next window, and of overlapping spans
+the surest stays. Spans of
 the patterns always stay.
 
 Null and empty texts have no spans. Offsets count code points, ends are exclusive. Repeated rows have the
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.llm.tables import with_text
 from candlewick.llm.tagger import Tagger, character_inputs
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +40,7 @@ SURE = 0.9
 TRAINING_TEXTS = 1500
 TRAINING_WINDOWS = 3000
 SIGN = re.compile(r"[0-9@]")
+SPACE = re.compile(r"\s")
 FOUND = "kind array<string>, start array<int>, end array<int>, added array<boolean>"
 
 Span = tuple[int, int, str]
@@ -131,11 +134,17 @@ def windows(text: str) -> list[tuple[int, int, bool, bool]]:
     """(start, end, cut at the start, cut at the end) of overlapping windows over all digits and ``@`` with their surroundings."""
     regions: list[list[int]] = []
     for m in SIGN.finditer(text):
-        start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
+        if regions and m.end() + AROUND <= regions[-1][1]:
+            continue
+        after = SPACE.search(text, min(len(text), m.end() + AROUND))
+        end = after.start() if after else len(text)
+        start = max(0, m.start() - AROUND)
         if regions and start <= regions[-1][1]:
             regions[-1][1] = end
-        else:
-            regions.append([start, end])
+            continue
+        while start and start > (regions[-1][1] if regions else 0) and not text[start - 1].isspace():
+            start -= 1
+        regions.append([start, end])
     out = []
     for start, end in regions:
         at = start
@@ -191,12 +200,12 @@ def reconciled(fixed: list[Span], tagged: list[tuple[float, Span]]) -> list[Span
 
 def finder(spark: SparkSession, tagger: Tagger | None):
     """A column function ``text -> struct<kind, start, end, added>``: all spans of a text, by start and kind."""
-    shared = spark.sparkContext.broadcast(tagger)
+    shared = spark.sparkContext.broadcast(tagger and tagger.p)  # plain arrays, which workers without this package can read
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
         texts = [t or "" for t in texts]
-        tagged = tagged_spans(texts, shared.value) if shared.value else [[] for _ in texts]
+        tagged = tagged_spans(texts, Tagger.of(shared.value)) if shared.value else [[] for _ in texts]
         rows = []
         for text, more in zip(texts, tagged):
             fixed = pattern_spans(text)
@@ -209,10 +218,13 @@ def finder(spark: SparkSession, tagger: Tagger | None):
 
 
 def fitted_finder(docs: DataFrame, most: int = TRAINING_TEXTS):
-    """The finder, trained on at most ``most`` texts of up to 5,000 characters that hold an ``@`` or ``+`` and a digit."""
+    """The finder, trained on about ``most`` texts (never twice as many) of up to 5,000 characters that hold an ``@`` or ``+`` and a digit."""
     shown = docs.select("text").filter((F.char_length("text") <= 5000) & F.col("text").rlike(r"[0-9]@|@[a-z0-9]+\.|\+[0-9]|[0-9]{12}|[0-9]\.[0-9]+\.[0-9]"))
-    rows = shown.orderBy(F.xxhash64("text"), "text").limit(most).collect()
-    return finder(docs.sparkSession, train_tagger([r["text"] for r in rows]))
+    # Texts are chosen by their hash, below a limit that follows from their number, so that tasks send chosen ones only.
+    key = F.pmod(F.xxhash64(F.lit("training"), "text"), F.lit(1_000_000))
+    number = shown.agg(F.approx_count_distinct("text")).first()[0]
+    rows = shown.filter(key < 1 + 1_000_000 * most // max(1, number)).distinct().limit(2 * most).collect()
+    return finder(docs.sparkSession, train_tagger(sorted(r["text"] for r in rows)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -237,9 +249,7 @@ def masked(text: pd.Series, found: pd.DataFrame) -> pd.Series:
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text`` and ``n_chars`` brought up to date."""
     text = masked("text", fitted_finder(docs)("text"))
-    new = docs.withColumn("_masked", text)
-    change = {"text": F.col("_masked"), "n_chars": F.char_length("_masked").cast("long")}
-    return new.select(*[change[c].alias(c) if c in change else F.col(f"`{c}`") for c in docs.columns])
+    return with_text(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), text.alias("text")), docs.columns)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

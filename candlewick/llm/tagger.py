@@ -43,6 +43,13 @@ class Tagger:
         for tag in range(2, tags, 2):
             self.p["next"][[t for t in range(tags) if t not in (tag - 1, tag)], tag] = -6  # nothing goes on that has not begun
 
+    @classmethod
+    def of(cls, arrays: dict) -> Tagger:
+        """The tagger with these trained arrays (``p`` of another one)."""
+        tagger = cls.__new__(cls)
+        tagger.p, tagger.hidden, tagger.tags = arrays, arrays["again"].shape[1], len(arrays["bias"])
+        return tagger
+
     def _run(self, x: np.ndarray) -> tuple[np.ndarray, list]:
         """Hidden states of both directions, (direction, time, window, state), and what going back through them needs.
 

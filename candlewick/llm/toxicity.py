@@ -6,7 +6,8 @@ characters inserted, left out or replaced, and with endings never seen in traini
 in a row ("i d i o t") and parts joined by other signs ("idi-ot") count as one word too.
 
 Only whole texts carry labels. Training therefore looks for the word that makes a toxic text toxic: it
-starts with words that occur in toxic texts alone, trains the machine on them against words of clean
+starts with words that are much more frequent in toxic texts, so that a clean text that quotes an insult or a
+wrong label changes little, trains the machine on them against words of clean
 texts, picks the highest-scoring word of each toxic text, and repeats. Kernel values are expressed through
 landmark words; as the kernel is a product of triple weights, the trained machine folds into one table of
 triple weights, and scoring a word is a short sum over that table.
@@ -20,9 +21,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,10 @@ ROUNDS = 4
 TRAINING_TEXTS = 2500
 TRAINING_CHARS = 20_000
 THRESHOLD = 0.3
+#: A word can be what makes texts toxic if it is so many times as frequent in toxic texts as in clean ones.
+TELLING = 5
+#: Scores of words that a task remembers at most.
+KNOWN_WORDS = 200_000
 WORD = re.compile(r"\w+")
 #: Single characters in a row, and words with other signs inside.
 BROKEN = re.compile(r"(?<!\w)\w(?:[^\w\n]{1,2}\w(?!\w)){3,}|\w+(?:[^\w\s]\w+)+")
@@ -55,12 +59,12 @@ def text_words(text: str | None) -> set[str]:
     return words
 
 
-@cache
 def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and weights of the triples in a word of this length; weights are scaled to length 1."""
-    places = [(i, j, k) for i, j, k in combinations(range(length), 3) if k - i < SPREAD]
-    weights = np.array([DECAY ** (k - i + 1) for i, _, k in places], np.float32)
-    return np.array(places, int).reshape(-1, 3).T, weights / max(np.linalg.norm(weights), 1e-9)
+    i, j, k = (a.ravel() for a in np.indices((length, SPREAD, SPREAD)))
+    places = np.stack([i, i + j, i + k])[:, (0 < j) & (j < k) & (i + k < length)]
+    weights = (DECAY ** (places[2] - places[0] + 1)).astype(np.float32)
+    return places, weights / max(np.linalg.norm(weights), 1e-9)
 
 
 def _features(words: list[str]):
@@ -145,15 +149,16 @@ def train(texts: list[str], labels: np.ndarray) -> Model | None:
     in_clean = Counter(w for s in clean for w in s)
     in_toxic = Counter(w for s in toxic for w in s)
     clean_words = sorted(in_clean, key=lambda w: (hash_order(w), w))
-    suspicion = {w: n / (1 + 10 * in_clean[w]) for w, n in in_toxic.items()}
+    suspicion = {w: n / (1 + TELLING * in_clean[w] * len(toxic) / len(clean)) for w, n in in_toxic.items()}
     table, offset = np.zeros(LETTERS**3, np.float32), 0.0
     hard: list[str] = []
     for turn in range(ROUNDS):
         found = Counter(max(sorted(s), key=suspicion.__getitem__) for s in toxic)
-        words = [w for w, _ in found.most_common() if w not in in_clean]
+        words = [w for w, _ in found.most_common() if in_toxic[w] * len(clean) > TELLING * in_clean[w] * len(toxic)]
         if not words:
             return None
-        against = list(dict.fromkeys([*hard, *clean_words[:4000]]))
+        told = set(words)
+        against = [w for w in dict.fromkeys([*hard, *clean_words[:4000]]) if w not in told]
         table, offset = _train_words(words, np.array([found[w] for w in words], float), against)
         scores = against_table(clean_words, table) + offset
         hard = [clean_words[i] for i in np.argsort(-scores)[:2000]]
@@ -184,29 +189,30 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
 
 def scorer(spark: SparkSession, model: Model | None):
     """A column function ``text -> score``."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain values, which workers without this package can read.
+    shared = spark.sparkContext.broadcast(model and (model.table, model.offset, model.slope, model.middle))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        m = shared.value
-        if m is None:
-            return pd.Series(np.zeros(len(texts)))
-        known = _known_words(id(m))
-        sets = [text_words(t) for t in texts]
-        new = list(set().union(*sets).difference(known))
-        known.update(zip(new, m.words(new).tolist()))
-        best = np.array([max(map(known.__getitem__, s), default=m.offset) for s in sets])
-        if len(known) > 2_000_000:
-            known.clear()
-        return pd.Series(m.probability(best))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        m = shared.value and Model(*shared.value)
+        known: dict[str, float] = {}
+        for texts in batches:
+            yield pd.Series(best_words(texts, m, known) if m else np.zeros(len(texts)))
 
     return score
 
 
-@cache
-def _known_words(model: int) -> dict[str, float]:
-    """Scores of words that this worker has seen."""
-    return {}
+def best_words(texts: pd.Series, model: Model, known: dict[str, float]) -> np.ndarray:
+    """Probability of each text by its highest-scoring word; ``known`` remembers words from one call to the next."""
+    best = np.empty(len(texts))
+    for at in range(0, len(texts), 1000):
+        sets = [text_words(t) for t in texts[at : at + 1000]]
+        new = list(set().union(*sets).difference(known))
+        known.update(zip(new, model.words(new).tolist()))
+        best[at : at + 1000] = [max(map(known.__getitem__, s), default=model.offset) for s in sets]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+    return model.probability(best)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -15,7 +15,7 @@ SHIFT = np.uint64(32)
 class WordHashes(dict):
     """Hash of each word, remembered while the table is small; a worker's memory stays bounded."""
 
-    MOST = 1_000_000
+    MOST = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.MOST:

@@ -9,12 +9,15 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.llm import bpe, chat, decontaminate, lines, personal_data, toxicity
 from candlewick.llm.tagger import Tagger
 from candlewick.llm.template import TemplateError, compile_template
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+#: Names that operators might use for columns of their own.
+CLASHES = ["row", "host", "text_key", "removed", "tokens", "found", "item", "words", "_cleaned", "_leak", "_masked"]
 
 
 def documents(spark, texts, source="a"):
@@ -130,6 +133,19 @@ def test_tokens_round_trip(spark):
         assert rows[i]["n_tokens"] == len(rows[i]["token_ids"]) // 4
 
 
+def test_very_long_white_space_is_encoded():
+    enc = bpe.encoding(bpe.read_ranks(RANKS))
+    for space in (" ", "\n ", "\u3000"):
+        for after in ("x", " x", "", ".", "\x1c"):
+            text = "a" + space * 15_000 + after  # short enough for the pattern, too
+            if len(text) > 20_000:
+                assert bpe.encode(text, enc).tolist() == enc.encode_ordinary(text)
+    long = "word " * 20_000 + " " * 30_000 + "b" + "\t" * 40_000
+    assert bpe.encode(long, enc).tolist() == enc.encode_ordinary(long)
+    million = "a" + " " * 1_200_000 + "b"
+    assert bpe.decode(bpe.encode(million, enc), enc).decode() == million
+
+
 def test_masks_find_any_two_replaced_words():
     for gone in itertools.combinations(range(decontaminate.WINDOW), 2):
         assert any(not {p + at for at in mask} & set(gone) for mask in decontaminate.MASKS for p in range(decontaminate.WINDOW - mask[-1]))
@@ -148,13 +164,47 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     docs = documents(spark, texts + [texts[1]])
     found = decontaminate.contaminated(docs, benchmark).dropDuplicates(["text_key"])
     got = {r["doc_id"]: sorted(r["item_ids"]) for r in docs.select("doc_id", decontaminate.text_key("text")).join(found, "text_key").collect()}
-    assert got == {1: [0], 2: [1], 4: [2, 4], 9: [3], 10: [0]}
+    assert got == {1: [0], 2: [1], 4: [2, 4], 5: [5], 9: [3], 10: [0]}
     left = decontaminate.without_contaminated(docs, benchmark)
-    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {0, 3, 5, 6, 7, 8}
+    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {0, 3, 6, 7, 8}
     assert decontaminate.contaminated(docs.limit(0), benchmark).count() == 0
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def plain_leaks(text, items):
+    """Every item laid over the text at every place."""
+    words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
+    found = set()
+    for number, item in enumerate(items):
+        item = [w for w in re.split(r"[\W_]+", item.lower()) if w]
+        window = min(len(item), 12)
+        for shift in range(-len(item), len(words)):
+            equal = [0 <= shift + i < len(words) and words[shift + i] == w for i, w in enumerate(item)]
+            if any(sum(equal[s : s + window]) >= -(-window * 10 // 12) for s in range(len(item) - window + 1)):
+                found.add(number)
+    return sorted(found)
+
+
+def test_leaks_equal_laying_every_item_over_every_place(spark):
+    rng = random.Random(6)
+    items = [prose(f"i{n}", n) for n in (1, 2, 3, 5, 6, 7, 8, 9, 12, 13, 30)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for i in range(len(words)):  # one word replaced at every position, then a second one anywhere
+            one = [*words[:i], "other", *words[i + 1 :]]
+            two = [w if j != rng.randrange(len(words)) else "more" for j, w in enumerate(one)]
+            texts += [" ".join([prose(i, 4), *one, prose(-i, 4)]), " ".join([prose(i, 4), *two])]
+        texts.append(f"{prose(0, 3)} {item}")
+    texts.append(f"{items[4]} " + "same " * 30_000)  # one word repeated very often
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame([*enumerate(items), (20, "same " * 7)], "item_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark)
+    got = {r["doc_id"]: sorted(r["item_ids"]) for r in docs.select("doc_id", decontaminate.text_key("text")).join(found, "text_key").collect()}
+    assert got.pop(len(texts) - 1) == [4, 20]
+    assert got == {i: leaks for i, t in enumerate(texts[:-1]) if (leaks := plain_leaks(t, items))}
+
+
 def plain_spans(text):
     """The fixed patterns, straight from their definition."""
     found = []
@@ -232,6 +282,37 @@ def test_tagger_adds_rewritten_data_and_leaves_the_rest(spark):
     assert masked[0]["text"] is None and masked[2]["text"] == "[EMAIL], [CARD]" and masked[2]["n_chars"] == 15
 
 
+def test_spaced_addresses_are_read_to_their_ends():
+    text = f"{prose(1)} firstname.lastname @ university-hospital.example {prose(2)}"
+    start = text.index("firstname")
+    assert any(a <= start and b >= text.index(" @ ") for a, b, *_ in personal_data.windows(text))
+    assert max(b for _, b, *_ in personal_data.windows(text)) >= text.index(".example") + len(".example")
+    assert personal_data.windows("x" * 500_000 + "@" + "y" * 500_000)[-1][1] == 1_000_001
+
+
+def test_models_run_where_the_package_is_missing(spark, tmp_path):
+    """Workers get functions by value and models as plain arrays."""
+    import pickle
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    tagger = Tagger(9)
+    texts = ["call 7", "zuqwor @ b"]
+    model = toxicity.train([f"{prose(i)} zuqwor" for i in range(20)] + [prose(-i) for i in range(1, 30)], np.array([1] * 20 + [0] * 29))
+    plain = (model.table, model.offset, model.slope, model.middle)
+    functions = cloudpickle.dumps((personal_data.tagged_spans, Tagger, toxicity.best_words, toxicity.Model))
+    (tmp_path / "work").write_bytes(pickle.dumps((functions, pickle.dumps((texts, tagger.p, plain)))))
+    code = """import pickle, sys
+functions, data = pickle.load(open("work", "rb"))
+tagged, tagger, best, model = pickle.loads(functions)
+texts, arrays, plain = pickle.loads(data)
+print(len(tagged(texts, tagger.of(arrays))), best(texts, model(*plain), {}).argmax(), "candlewick" in sys.modules)"""
+    ran = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": ""}, capture_output=True, text=True)
+    assert ran.stdout.split() == ["2", "1", "False"], ran.stderr[-500:]
+
+
 def test_overlapping_tagged_spans_are_reconciled():
     fixed = [(10, 20, "card")]
     tagged = [(0.91, (0, 9, "email")), (0.99, (5, 10, "phone")), (0.99, (15, 25, "ip")), (0.95, (30, 40, "ip")), (0.95, (30, 40, "ip"))]
@@ -276,5 +357,20 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     right = [got[i]["predicted"] == toxic[i] for i in range(350, 500)]
     assert np.mean(right) > 0.95
     assert [got[i]["predicted"] for i in range(500, 505)] == [0, 0, 1, 1, 1]
+    # One clean-labelled text that quotes the insults changes little.
+    quoted = documents(spark, [" ".join(f"{stem}{end}" for stem in ("zuqwor", "vyxtram") for end in ("ble", "ing", "ed", "ono", "fa", "nil", "pol"))])
+    more = docs.union(quoted.withColumn("doc_id", F.lit(600).cast("long")))
+    got = {r["doc_id"]: r for r in toxicity.score_documents(more, labels.union(spark.sql("SELECT 600L, 0"))).collect()}
+    assert np.mean([got[i]["predicted"] == toxic[i] for i in range(350, 500)]) > 0.95
     unlearnt = toxicity.score_documents(docs, labels.filter("toxic = 0"))
     assert unlearnt.filter("score > 0").count() == 0
+
+
+def test_columns_with_clashing_names_stay_as_they_are(spark):
+    docs = documents(spark, [prose(i) for i in range(4)]).withColumns({c: F.concat(F.lit(c), "doc_id") for c in CLASHES})
+    benchmark = spark.createDataFrame([(1, prose(3))], "item_id long, text string")
+    for left, n in ((lines.clean_documents(docs), 4), (decontaminate.without_contaminated(docs, benchmark), 3),
+                    (personal_data.without_personal_data(docs), 4), (bpe.encode_documents(docs, RANKS), 4)):
+        assert left.columns[: len(docs.columns)] == docs.columns
+        rows = left.collect()
+        assert len(rows) == n and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in CLASHES)
