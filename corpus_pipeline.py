@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it left and returns documents with the same columns;
 the last one adds their token ids. ``run`` writes every stage's result as Parquet into the shared work
-folder and reads it again, so a lost executor costs no more than its part of one stage.
+folder and reads it again, so a lost executor costs no more than its part of one stage. What a stage read is
+removed once its result is written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from candlewick.llm.decontaminate import without_contaminated
 from candlewick.llm.lines import clean_documents
 from candlewick.llm.near_duplicates import one_of_each_group
 from candlewick.llm.personal_data import without_personal_data
-from candlewick.llm.tables import saved
+from candlewick.llm.tables import remove_saved, saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,4 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        remove_saved(docs)
     return docs
