@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.llm.tables import with_text
 from candlewick.llm.tagger import Tagger, character_inputs
@@ -198,57 +197,69 @@ def reconciled(fixed: list[Span], tagged: list[tuple[float, Span]]) -> list[Span
     return added
 
 
+def all_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int, int, str, bool]]]:
+    """(start, end, kind, added by the tagger) of all spans of each text, by start and kind."""
+    tagged = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
+    rows = []
+    for text, more in zip(texts, tagged):
+        fixed = pattern_spans(text)
+        spans = [(*s, False) for s in fixed] + [(*s, True) for s in reconciled(fixed, more)]
+        rows.append(sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1])))
+    return rows
+
+
+def without_spans(text: str, spans: list[tuple[int, int, str, bool]]) -> str:
+    """The text with each span replaced by its kind in brackets; overlapping spans are replaced together."""
+    parts, at = [], 0
+    for start, end, kind, _ in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def finder(spark: SparkSession, tagger: Tagger | None):
     """A column function ``text -> struct<kind, start, end, added>``: all spans of a text, by start and kind."""
     shared = spark.sparkContext.broadcast(tagger and tagger.p)  # plain arrays, which workers without this package can read
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
-        texts = [t or "" for t in texts]
-        tagged = tagged_spans(texts, Tagger.of(shared.value)) if shared.value else [[] for _ in texts]
-        rows = []
-        for text, more in zip(texts, tagged):
-            fixed = pattern_spans(text)
-            spans = [(*s, False) for s in fixed] + [(*s, True) for s in reconciled(fixed, more)]
-            spans.sort(key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-            rows.append(([s[2] for s in spans], [s[0] for s in spans], [s[1] for s in spans], [s[3] for s in spans]))
-        return pd.DataFrame(rows, columns=["kind", "start", "end", "added"])
+        rows = all_spans([t or "" for t in texts], shared.value and Tagger.of(shared.value))
+        return pd.DataFrame([tuple([s[k] for s in spans] for k in (2, 0, 1, 3)) for spans in rows], columns=["kind", "start", "end", "added"])
 
     return find
 
 
-def fitted_finder(docs: DataFrame, most: int = TRAINING_TEXTS):
-    """The finder, trained on about ``most`` texts (never twice as many) of up to 5,000 characters that hold an ``@`` or ``+`` and a digit."""
+def masker(spark: SparkSession, tagger: Tagger | None):
+    """A column function ``text -> text`` without its personal data. It finds and masks in one step, so a task needs one Python worker."""
+    shared = spark.sparkContext.broadcast(tagger and tagger.p)
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series) -> pd.Series:
+        rows = all_spans([t or "" for t in texts], shared.value and Tagger.of(shared.value))
+        return pd.Series([t if t is None else without_spans(t, spans) for t, spans in zip(texts, rows)], dtype=object)
+
+    return mask
+
+
+def fitted_tagger(docs: DataFrame, most: int = TRAINING_TEXTS) -> Tagger | None:
+    """The tagger, trained on about ``most`` texts (never twice as many) of up to 5,000 characters that hold an ``@`` or ``+`` and a digit."""
     shown = docs.select("text").filter((F.char_length("text") <= 5000) & F.col("text").rlike(r"[0-9]@|@[a-z0-9]+\.|\+[0-9]|[0-9]{12}|[0-9]\.[0-9]+\.[0-9]"))
     # Texts are chosen by their hash, below a limit that follows from their number, so that tasks send chosen ones only.
     key = F.pmod(F.xxhash64(F.lit("training"), "text"), F.lit(1_000_000))
     number = shown.agg(F.approx_count_distinct("text")).first()[0]
     rows = shown.filter(key < 1 + 1_000_000 * most // max(1, number)).distinct().limit(2 * most).collect()
-    return finder(docs.sparkSession, train_tagger(sorted(r["text"] for r in rows)))
+    return train_tagger(sorted(r["text"] for r in rows))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``found`` (see ``finder``) of every row."""
-    return docs.select("doc_id", "text", fitted_finder(docs)("text").alias("found"))
-
-
-@F.pandas_udf(T.StringType())
-def masked(text: pd.Series, found: pd.DataFrame) -> pd.Series:
-    """The text with each span replaced by its kind in brackets; overlapping spans are replaced together."""
-    out = []
-    for t, kinds, starts, ends in zip(text, found["kind"], found["start"], found["end"]):
-        parts, at = [], 0
-        for kind, start, end in zip(kinds, starts, ends):
-            if start >= at:
-                parts += [t[at:start], f"[{kind.upper()}]"]
-            at = max(at, end)
-        out.append(t if t is None else "".join([*parts, t[at:]]))
-    return pd.Series(out, dtype=object)
+    return docs.select("doc_id", "text", finder(docs.sparkSession, fitted_tagger(docs))("text").alias("found"))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text`` and ``n_chars`` brought up to date."""
-    text = masked("text", fitted_finder(docs)("text"))
+    text = masker(docs.sparkSession, fitted_tagger(docs))("text")
     return with_text(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), text.alias("text")), docs.columns)
 
 
