@@ -25,7 +25,9 @@ def active_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ot.trade_lookup(load(spark, data_dir, "trades"), load(spark, data_dir, "trade_changes"))
+    """The current rows of all trades that the change log names."""
+    changes = load(spark, data_dir, "trade_changes")
+    return ot.trade_lookup(ot.trade_upsert(load(spark, data_dir, "trades"), changes), changes)
 
 
 def new_trades(spark: SparkSession, data_dir: str) -> DataFrame:

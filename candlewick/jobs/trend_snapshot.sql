@@ -6,4 +6,4 @@ WITH s AS (SELECT DISTINCT ON (quote, timestamp) * FROM candles WHERE base = 'US
     max(CASE WHEN low = 0 THEN NULL ELSE (high::DOUBLE - low::DOUBLE) / low::DOUBLE END) OVER (PARTITION BY quote ORDER BY timestamp ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS volatility,
     row_number() OVER (PARTITION BY quote ORDER BY timestamp DESC) AS rn
   FROM s)
-SELECT timestamp, average::DOUBLE - ma10 AS diff, average, ma10, ma30, ma200, ma10 > ma30 AND ma30 > ma200 AS trending FROM w WHERE rn = 1
+SELECT timestamp, average::DOUBLE - ma10 AS diff, average, ma10, ma30, ma200, CASE WHEN ma10 + ma30 + ma200 IS NOT NULL THEN ma10 > ma30 AND ma30 > ma200 END AS trending FROM w WHERE rn = 1

@@ -6,9 +6,10 @@ may move a level to the other side. A snapshot replaces the book; a delta upsert
 * ``book_at`` and ``top_of_book`` need only the final book, which is an aggregate: the last snapshot,
   then the last write per price key after it, less removals. No replay.
 * ``quote_stream`` needs the top of book after every message, which is inherently sequential. Each
-  connection's messages are cut at its snapshots, which reset the book, and every ``PIECE_FRAMES`` frames.
-  A piece in between starts with the levels the book holds there, which are an aggregate again, so the pieces
-  are independent and each is replayed in one pandas group with a heap per side.
+  connection's messages are cut every ``PIECE_FRAMES`` sequence numbers. What a piece has to know of those before
+  it, whether there was a snapshot and the levels that the book holds, follows from one summary per piece and
+  the last writes in each, which are aggregates again. So the pieces are independent, each is replayed in one
+  pandas group with a heap per side, and no task ever holds a whole long connection.
 """
 
 from __future__ import annotations
@@ -40,8 +41,7 @@ def latched_messages(frames: DataFrame) -> DataFrame:
 def route_messages(frames: DataFrame) -> DataFrame:
     """Per connection: trade, latched channel, pair of its first snapshot there and its message count.
 
-    One pass over the latched frames, aggregated per connection in the partitions of the frame shuffle.
-    A frame with an empty message list counts for its connection too.
+    One pass over the latched frames, combined before it is shuffled by connection. A frame with an empty message list counts for its connection too.
     """
     snapshot = F.from_json(F.get(F.filter("_messages", lambda m: m.startswith('["i"')), 0), "array<string>")
     pair = F.from_json(F.get(snapshot, 1), "struct<currencyPair:string>").getField("currencyPair")
@@ -57,13 +57,14 @@ def route_messages(frames: DataFrame) -> DataFrame:
 def book_at(frames: DataFrame) -> DataFrame:
     """The book each connection holds after its last message: one row per live level.
 
-    One pass over the write rows: the last snapshot is a window maximum over the connection (already
-    clustered), and the final state of each price key is the last write at or after it (``max_by``
-    on the message key and the write's place in its message). No replay, no extra shuffle.
+    The last snapshot is a maximum over the frames of the connection, and the final state of each price key is
+    the last write at or after it (``max_by`` on the message key and the write's place in its message). Both are
+    combined before they are shuffled. No replay.
     """
-    rows = message_write_rows(latched_messages(frames))
-    last_snap = F.max(F.when(F.col("_kind") == RESET, msg_key())).over(Window.partitionBy("conn_id"))
-    writes = rows.withColumn("_snap", last_snap).filter((F.col("_kind") == WRITE) & (msg_key() >= F.col("_snap")))
+    latched = fr.latched_frames(frames)
+    snapshots = latched.groupBy("conn_id").agg(F.max(fr.last_snapshot()).alias("_snap")).filter(F.col("_snap").isNotNull())
+    rows = message_write_rows(fr.message_rows(latched))
+    writes = rows.join(snapshots, "conn_id").filter((F.col("_kind") == WRITE) & (msg_key() >= F.col("_snap")))
     final = writes.groupBy("conn_id", "price_key").agg(
         F.max_by(F.struct("side", "price", "size", "removal"), F.struct("sequence", "position", "_sub")).alias("_w")
     )
@@ -84,6 +85,7 @@ def best_levels(levels: DataFrame) -> DataFrame:
 
 
 def top_of_book(frames: DataFrame) -> DataFrame:
+    """Best levels of every connection whose final book holds any; a book emptied by removals gives no row."""
     return best_levels(book_at(frames))
 
 
@@ -132,7 +134,7 @@ class Book:
 
 
 def _replay_piece(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFrame:
-    """Replay one piece of a connection; one output row per message.
+    """Replay one piece of a connection; one output row per message from the first snapshot on.
 
     With ``fraction`` each row also has the depth of both sides within that fraction of the mid price."""
     seq = pdf["sequence"].to_numpy()
@@ -144,12 +146,14 @@ def _replay_piece(pdf: pd.DataFrame, fraction: float | None = None) -> pd.DataFr
     prices = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
     sizes = pdf["size"].to_numpy(dtype="float64", na_value=np.nan)[order]
     removal = pdf["removal"].to_numpy()[order]
+    resets = np.flatnonzero(kind == RESET)
     marks = np.flatnonzero(kind == MARK)
+    marks = marks[marks > resets[0]] if len(resets) else marks[:0]
     n = len(marks)
     top = np.full((4, n), np.nan)
     depth = np.full((2, n), np.nan)
     book, m = Book(), 0
-    for i in range(len(kind)):
+    for i in range(resets[0] if n else len(kind), len(kind)):
         k = kind[i]
         if k == WRITE:
             r = removal[i]
@@ -213,44 +217,58 @@ def message_write_rows(messages: DataFrame) -> DataFrame:
     ).select(*keep, "is_snapshot", "_sub", "_w.*")
 
 
-def _write_rows(latched: DataFrame, piece_frames: int) -> DataFrame:
-    """Write rows of the messages from the first snapshot on, with the key of their last snapshot (``_epoch``)
-    and the number of their piece (``_piece``)."""
-    w = Window.partitionBy("conn_id").orderBy("sequence", "position").rowsBetween(Window.unboundedPreceding, 0)
-    cut = fr.message_rows(latched).withColumns({
-        "_epoch": F.max(F.when(F.col("tag") == "i", msg_key())).over(w),
-        "_piece": F.floor(F.count_if(F.col("position") == 0).over(w) / piece_frames),
-    }).filter(F.col("_epoch").isNotNull())
-    rows = message_write_rows(cut.select("conn_id", "trade_id", "sequence", "position", "received_at", "_epoch", "_piece", "tag", "_elems"))
-    return rows.withColumnRenamed("received_at", "event_time")
+def _write_rows(latched: DataFrame) -> DataFrame:
+    messages = fr.message_rows(latched).select("conn_id", "trade_id", "sequence", "position", "received_at", "tag", "_elems")
+    return message_write_rows(messages).withColumnRenamed("received_at", "event_time")
+
+
+def _piece_summaries(latched: DataFrame, piece: Column) -> DataFrame:
+    """One row per piece of the connections with more than one: ``_number`` within the connection, ``_reset`` (key of its last
+    snapshot), ``_opened`` (some piece before it has a snapshot) and ``_end`` (the last piece that can begin with its levels)."""
+    pieces = latched.groupBy("conn_id", piece.alias("_piece")).agg(
+        F.max(fr.last_snapshot()).alias("_reset"), F.min("trade_id").alias("trade_id"))
+    w = Window.partitionBy("conn_id").orderBy("_piece")
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    numbered = pieces.withColumn("_number", F.row_number().over(w))
+    return numbered.withColumns({
+        "_opened": F.max("_reset").over(w.rowsBetween(Window.unboundedPreceding, -1)).isNotNull(),
+        "_end": F.coalesce(F.min(F.when(F.col("_reset").isNotNull(), F.col("_number"))).over(later), F.max("_number").over(later)),
+    }).filter((F.col("_number") > 1) | F.col("_end").isNotNull())
 
 
-def _opening_levels(rows: DataFrame) -> DataFrame:
-    """The levels that a book holds where a piece begins, as write rows before all others of the piece.
+def _opening_rows(latched: DataFrame, piece: Column) -> DataFrame:
+    """What a piece has to know of those before it, as rows ahead of all others: that there was a snapshot, and the
+    levels that the book holds where it begins.
 
-    A price text keeps its last write of one piece up to the piece that writes it next.
+    A price text keeps its last write of one piece up to the piece that writes it next or has the next snapshot.
     """
-    end = F.max("_piece").over(Window.partitionBy("conn_id", "_epoch"))
-    last = rows.withColumn("_end", end).filter(F.col("_kind") == WRITE).groupBy("conn_id", "_epoch", "price_key", "_piece").agg(
-        F.first("trade_id").alias("trade_id"), F.first("_end").alias("_end"),
-        F.max_by(F.struct("side", "price", "size", "removal"), F.struct("sequence", "position", "_sub")).alias("_w"))
-    following = F.lead("_piece").over(Window.partitionBy("conn_id", "_epoch", "price_key").orderBy("_piece"))
-    held = last.withColumn("_until", F.coalesce(following, "_end")).filter(
-        ~F.coalesce("_w.removal", F.lit(False)) & (F.col("_until") > F.col("_piece")))
-    return held.select(
-        "conn_id", "trade_id", F.lit(-(2**63)).alias("sequence"), F.lit(0).alias("position"), F.lit(None).cast("timestamp").alias("event_time"),
-        "_epoch", F.explode(F.sequence(F.col("_piece") + 1, "_until")).alias("_piece"), F.lit(False).alias("is_snapshot"),
-        F.lit(0).alias("_sub"), "price_key", "_w.side", "_w.price", "_w.size", "_w.removal", F.lit(WRITE).alias("_kind"))
+    pieces = _piece_summaries(latched, piece)
+    writes = _write_rows(latched.join(pieces.select("conn_id").distinct(), "conn_id", "left_semi")).filter(F.col("_kind") == WRITE)
+    last = writes.groupBy("conn_id", piece.alias("_piece"), "price_key").agg(
+        F.max_by(F.struct("sequence", "position", "side", "price", "size", "removal"), F.struct("sequence", "position", "_sub")).alias("_w"))
+    following = F.lead("_number").over(Window.partitionBy("conn_id", "price_key").orderBy("_number"))
+    held = last.join(pieces, ["conn_id", "_piece"]).withColumn("_until", F.least(following, "_end")).filter(
+        (F.col("_reset").isNull() | (F.struct("_w.sequence", "_w.position") >= F.col("_reset")))
+        & ~F.coalesce("_w.removal", F.lit(False)) & (F.col("_until") > F.col("_number")))
+    levels = held.select("conn_id", F.explode(F.sequence(F.col("_number") + 1, "_until")).alias("_number"), "price_key", "_w").join(
+        pieces.filter("_opened").select("conn_id", "_number", "_piece", "trade_id"), ["conn_id", "_number"])
+
+    def rows(of: DataFrame, kind: int, *level) -> DataFrame:
+        return of.select("conn_id", "trade_id", F.lit(-(2**63)).alias("sequence"), F.lit(0).alias("position"),
+                         F.lit(None).cast("timestamp").alias("event_time"), F.lit(False).alias("is_snapshot"), F.lit(kind).alias("_sub"),
+                         *level, F.lit(kind).alias("_kind"), "_piece")
+
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("price_key", "string"), ("side", "string"), ("price", "double"), ("size", "double"), ("removal", "boolean"))]
+    return rows(levels, WRITE, "price_key", "_w.side", "_w.price", "_w.size", "_w.removal").unionByName(
+        rows(pieces.filter("_opened"), RESET, *none))
 
 
 def _replayed(frames: DataFrame, piece_frames: int, schema: str, fraction: float | None = None) -> DataFrame:
-    """All pieces replayed. Opening levels are worked out for connections longer than a piece; others have none."""
+    """All pieces replayed. Only connections longer than a piece need rows that open their pieces."""
     latched = fr.latched_frames(frames)
-    long = latched.withColumn("_frames", F.count("*").over(Window.partitionBy("conn_id"))).filter(F.col("_frames") >= piece_frames)
-    rows = _write_rows(latched, piece_frames).unionByName(_opening_levels(_write_rows(long.drop("_frames"), piece_frames)))
-    piece = ["conn_id", "_epoch", "_piece"]
-    # Without the explicit shuffle all pieces of a connection would stay in one task.
-    return rows.repartition(*piece).groupBy(*piece).applyInPandas(lambda pdf: _replay_piece(pdf, fraction), schema)
+    piece = F.floor(F.col("sequence") / piece_frames)
+    rows = _write_rows(latched).withColumn("_piece", piece).unionByName(_opening_rows(latched, piece))
+    return rows.groupBy("conn_id", "_piece").applyInPandas(lambda pdf: _replay_piece(pdf, fraction), schema)
 
 
 def quote_stream(frames: DataFrame, piece_frames: int = PIECE_FRAMES) -> DataFrame:

@@ -160,7 +160,9 @@ def trend_snapshot(series: DataFrame) -> DataFrame:
         "ma10",
         "ma30",
         "ma200",
-        ((F.col("ma10") > F.col("ma30")) & (F.col("ma30") > F.col("ma200"))).alias("trending"),
+        # Null AND false would be false: without a mean there is no verdict.
+        F.when(F.col("ma10").isNotNull() & F.col("ma30").isNotNull() & F.col("ma200").isNotNull(),
+               (F.col("ma10") > F.col("ma30")) & (F.col("ma30") > F.col("ma200"))).alias("trending"),
     )
 
 

@@ -59,34 +59,46 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
     return parse_frames(frames).filter(~F.col("valid")).select("conn_id", "received_at", "body")
 
 
-def data_frames(frames: DataFrame, cluster: bool = True) -> DataFrame:
-    """Valid non-heartbeat frames, one per (conn_id, channel, sequence): the earliest received.
+def _landed_messages(frames: DataFrame) -> DataFrame:
+    """Valid non-heartbeat frames, copies included, dealt out by their whole key, so that a busy connection fills many tasks.
 
-    Frames are parsed where they are read, so a busy connection's JSON is parsed by many tasks. With
-    ``cluster`` the parsed frames are then hash-partitioned by connection; the de-duplication, the
-    channel latch and the per-connection replay downstream all run in those partitions, so the frame
-    table crosses the network once, without its raw texts.
+    Frames are parsed where they are read. A frame that holds no messages leaves through the generator: a filter on
+    parsed columns would be pushed below the parsing and parse every body a second time.
     """
-    parsed = parse_frames(frames).drop("body")
-    if cluster:
-        parsed = parsed.repartition("conn_id")
+    content = F.when(F.col("valid") & ~F.col("heartbeat"), F.array(F.struct("channel", "sequence", "_messages")))
+    rows = parse_frames(frames).select("conn_id", "trade_id", "pair", "received_at", F.inline_outer(content))
+    return rows.filter("conn_id IS NOT NULL AND channel IS NOT NULL AND sequence IS NOT NULL").repartition(*FRAME_KEY)
+
+
+def _first_copies(landed: DataFrame) -> DataFrame:
     w = Window.partitionBy(*FRAME_KEY).orderBy("received_at")
-    # Filtering on ``valid``/``heartbeat`` (not window keys) after the window keeps the filter from being
-    # pushed below the parsing projection, where it would parse every body a second time.
-    return (
-        parsed.withColumn("_copy", F.row_number().over(w))
-        .filter((F.col("_copy") == 1) & F.col("valid") & ~F.col("heartbeat"))
-        .select(*FRAME_KEY, "received_at", "trade_id", "pair", "_messages")
-    )
+    return landed.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).select(
+        *FRAME_KEY, "received_at", "trade_id", "pair", "_messages")
+
+
+def data_frames(frames: DataFrame) -> DataFrame:
+    """Valid non-heartbeat frames, one per (conn_id, channel, sequence): the earliest received."""
+    return _first_copies(_landed_messages(frames))
 
 
 def latched_frames(frames: DataFrame) -> DataFrame:
     """De-duplicated frames of each connection's latched channel: the channel of its earliest-received
-    valid non-heartbeat frame (ties by sequence). The latch is a window over the connection, which the
-    de-duplication has already clustered and sorted, so it adds neither a shuffle nor a sort."""
-    dedup = data_frames(frames)
-    latch = F.min_by(F.col("channel"), F.struct("received_at", "sequence")).over(Window.partitionBy("conn_id"))
-    return dedup.withColumn("_latch", latch).filter(F.col("channel") == F.col("_latch")).drop("_latch")
+    valid non-heartbeat frame (ties by sequence).
+
+    The channels are a small aggregate, combined before it is shuffled, and joined to the frames.
+    """
+    landed = _landed_messages(frames)
+    # The struct holds every column that the frames need too: so both sides share one shuffle and nothing is parsed twice.
+    first = F.min_by(F.struct("channel", "trade_id", F.size("_messages").alias("messages")), F.struct("received_at", "sequence"))
+    latches = landed.groupBy("conn_id").agg(first.alias("_first")).select(F.col("conn_id").alias("_conn"), F.col("_first.channel").alias("_latch"))
+    dedup = _first_copies(landed)
+    return dedup.join(latches, (F.col("conn_id") == F.col("_conn")) & (F.col("channel") == F.col("_latch"))).drop("_conn", "_latch")
+
+
+def last_snapshot() -> Column:
+    """Key (sequence, position) of the last snapshot message in a frame, null without one."""
+    place = F.array_max(F.transform("_messages", lambda m, i: F.when(m.startswith('["i"'), i)))
+    return F.when(place.isNotNull(), F.struct("sequence", place.cast("int").alias("position")))
 
 
 def message_rows(dedup: DataFrame) -> DataFrame:

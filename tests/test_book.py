@@ -117,3 +117,42 @@ def test_frame_rules_on_hand_made_frames(spark):
     assert [got[b] for b, _ in bodies] == [want for _, want in bodies]
     messages = {(r["sequence"], r["position"], r["tag"]) for r in fr.book_messages(df).collect()}
     assert messages == {(1, 0, "o"), (2, 0, "o")}
+
+
+def test_one_long_connection_is_spread_over_many_tasks(spark):
+    """A made-up feed with a single connection: deltas, a few snapshots, copies and late frames."""
+    import json
+    import random
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from candlewick.sources import frames as fr
+
+    rng, start, rows = random.Random(9), datetime(2026, 3, 11, 12), []
+    for n in range(6000):
+        price = f"{100 + rng.randint(-30, 30) / 10:.2f}"
+        message = ["o", rng.randint(0, 1), price, rng.choice(["0.00000000", "1.5", "2"]), "0"]
+        if n in (700, 3100, 3101):
+            message = ["i", {"currencyPair": "USDT_BTC", "orderBook": [{"101.00": "1"}, {"99.00": "2"} if n == 700 else {}]}, "0"]
+        rows.append((1, 7, "USDT_BTC", start + timedelta(seconds=n + 50 * (n % 97 == 0)), json.dumps([5, n, [message]])))
+    frames = spark.createDataFrame(rows + rows[::50], "conn_id long, trade_id long, pair string, received_at timestamp, body string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        sizes = [r["count"] for r in fr.data_frames(frames).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(sizes) == 6000 and max(sizes) < 6000 / 4
+    whole = sorted(tuple(r) for r in book.quote_stream(frames, piece_frames=10**9).collect())
+    assert len(whole) == 5300
+    assert sorted(tuple(r) for r in book.quote_stream(frames, piece_frames=400).collect()) == whole
+
+
+def test_an_emptied_book_has_no_top(spark):
+    """Made-up frames: a snapshot whose only level is removed again."""
+    bodies = ['[5,1,[["i",{"currencyPair":"A_B","orderBook":[{"2.0":"1"},{}]},"0"]]]', '[5,2,[["o",0,"2.0","0.00000000","0"]]]']
+    frames = spark.createDataFrame([(1, 1, "A_B", None, b) for b in bodies], "conn_id long, trade_id long, pair string, received_at timestamp, body string")
+    assert book.top_of_book(frames).count() == 0
+    assert [r["ask"] for r in book.quote_stream(frames).orderBy("sequence").collect()] == [2.0, None]
