@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick import params, schemas
 from candlewick.jobs import defaults as d
@@ -113,8 +114,15 @@ def select_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a store that holds the landed change log and a shortlist: the compacted change log."""
-    store_dir, _ = _seeded_shortlist(spark, data_dir, "compact_store")
-    tl.append_changes(load(spark, data_dir, "trade_changes"), store_dir, "landed")
-    compacted = pc.compact(spark, load(spark, data_dir, "trades"), store_dir, new_store(spark, "compacted"))
-    return store.read_log(spark, tl.log_root(compacted), schemas.TRADE_CHANGES)
+    """Compact a store as runs leave it: the compacted change log.
+
+    The landed changes and the candles of each day came in batches of their own, and the shortlist was replaced twice.
+    """
+    store_dir, path = _seeded_shortlist(spark, data_dir, "compact_store")
+    store.replace(osl.rank_shortlist(store.read_latest(spark, path, schemas.SHORTLIST)).limit(10), path)
+    changes, candles = load(spark, data_dir, "trade_changes"), load(spark, data_dir, "candles")
+    for part in range(3):
+        tl.append_changes(changes.filter(F.pmod(F.xxhash64("id", "version"), F.lit(3)) == part), store_dir, f"landed-{part}")
+        store.write_batch(candles.filter(F.pmod(F.dayofyear("timestamp"), F.lit(3)) == part), f"{store_dir}/candles", f"days-{part}")
+    pc.compact(spark, load(spark, data_dir, "trades"), store_dir)
+    return store.read_log(spark, tl.log_root(store_dir), schemas.TRADE_CHANGES)

@@ -1,9 +1,4 @@
-"""Compaction of the store that the five-minute runs keep growing.
-
-The compacted store is written into a new folder and used from then on; the old one is never touched. A run
-that dies half-way leaves the old store as it was, and the next try takes another new folder. What to do with
-old stores is left to whoever keeps them.
-"""
+"""Compaction of the store that the five-minute runs keep growing, while they go on."""
 
 from __future__ import annotations
 
@@ -14,19 +9,21 @@ from candlewick.operators.trades import net_changes
 from candlewick.plans import trades_log as tl
 from candlewick.sources import store
 
+TOP_LEVEL = 99
+
 
-def compact(spark: SparkSession, snapshot: DataFrame, store_dir: str, new_dir: str) -> str:
-    """Write the store at ``store_dir`` compactly to ``new_dir`` and return that.
+def compact(spark: SparkSession, snapshot: DataFrame, store_dir: str) -> None:
+    """Reduce the trade change log to one net change for each trade, and every other table to one folder.
 
-    The trade change log keeps one net change for each trade, replaced tables their current version only;
-    all other tables keep every row in fewer files. No run may write to the old store meanwhile.
+    What was read is replaced in one commit for each table, so a crash at any point loses and repeats nothing.
+    Runs may write meanwhile: their rows stay beside the compacted ones, as a later change has a higher version.
+    If another compaction was faster, its result stays.
     """
-    log = tl.log_root(store_dir)
     for name in store.tables(spark, store_dir):
-        root, new_root = f"{store_dir}/{name}", f"{new_dir}/{name}"
-        if root == log:
-            net = net_changes(snapshot, store.read_log(spark, log, schemas.TRADE_CHANGES))
-            store.merge_batches(spark, log, new_root, net.select(*schemas.TRADE_CHANGES.fieldNames()))
-        else:
-            store.compact_table(spark, root, new_root)
-    return new_dir
+        root = f"{store_dir.rstrip('/')}/{name}"
+        folders = store.folders(spark, root)
+        if root == tl.log_root(store_dir.rstrip("/")) and folders:
+            log = store.read_folders(spark, root, folders, schemas.TRADE_CHANGES)
+            store.swap(net_changes(snapshot, log).select(*schemas.TRADE_CHANGES.fieldNames()), root, list(folders), TOP_LEVEL)
+        elif len(folders) > 1:
+            store.merge(spark, root, list(folders), TOP_LEVEL)

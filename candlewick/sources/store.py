@@ -1,20 +1,36 @@
-"""Table writers over plain Parquet folders. Nothing is ever deleted or overwritten:
+"""Tables over plain Parquet folders, with one log of commits for all tables of a store.
 
-* an append adds files to a folder;
-* a replace writes a new numbered version folder, and readers take the newest committed one;
-* a batch is one folder named by its run. Every try at writing it gets a folder of its own, and only
-  a try that Spark's job commit marked with ``_SUCCESS`` counts, so files left by a run that died are
-  never read and a retry never mixes with them.
+A store is a folder, and a table is a folder in it. Every write goes to a new folder of its own, and a commit
+record then says at once which folders every table consists of. So what a run writes to several tables becomes
+visible together or not at all; what a run leaves behind that died before its commit is never read; and a run
+whose name is in the log already writes nothing.
+
+* an append adds a folder to a table, a replace puts one in the place of all others;
+* after ``MERGE_AT`` small appends to a table they are merged into one larger folder, and so on, so that readers
+  open a bounded number of folders however many runs there were. Runs may go on writing meanwhile: a merge takes
+  the place of exactly the folders that it read, and is given up if another merge was faster;
+* the log is kept in chapters. Each begins with the state at its start, so a reader looks at one chapter only.
+
+Nothing is ever deleted or overwritten, so readers of an earlier state are not disturbed.
 """
 
 from __future__ import annotations
 
+import json
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+COMMITS = "_commits"
+CHAPTER = 50
+MERGE_AT = 50
+FILE_BYTES = 256 * 2**20
+
 
 def append(df: DataFrame, path: str) -> None:
+    """Add files to a plain folder that no store keeps."""
     df.write.mode("append").parquet(path)
 
 
@@ -28,117 +44,166 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _children(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names of the folders in ``root`` that start with ``prefix``, sorted."""
-    fs, hpath = _path(spark, root)
-    if not fs.exists(hpath):
-        return []
-    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-    return sorted(n for n in names if n.startswith(prefix))
-
-
-def _newest_version(spark: SparkSession, root: str) -> int:
-    """Number of the newest committed version, 0 before the first; looks at the newest folders only."""
-    for name in reversed(_children(spark, root, "version=")):
-        if exists(spark, f"{root}/{name}/_SUCCESS"):
-            return int(name.split("=", 1)[1])
-    return 0
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _path(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
-def replace(df: DataFrame, root: str) -> str:
-    """Make ``df`` the table at ``root`` by writing the next version folder; earlier versions stay."""
-    spark, root = df.sparkSession, root.rstrip("/")
-    names = _children(spark, root, "version=")
-    path = f"{root}/version={int(names[-1].split('=', 1)[1]) + 1 if names else 1:06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
+def _read_json(spark: SparkSession, path: str) -> dict:
+    fs, hpath = _path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _publish_json(spark: SparkSession, path: str, content: dict) -> bool:
+    """Make a file appear whole under its name; False if there is one already."""
+    fs, target = _path(spark, path)
+    written = _path(spark, f"{os.path.dirname(path)}/.{uuid.uuid4().hex}")[1]
+    stream = fs.create(written)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    written, target = fs.makeQualified(written), fs.makeQualified(target)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), context._jsc.hadoopConfiguration()).rename(written, target, options)
+        return True
+    except Py4JJavaError as error:
+        fs.delete(written, False)
+        if "FileAlreadyExists" in str(error.java_exception):
+            return False
+        raise
+
+
+def _apply(state: dict, change: dict) -> None:
+    """``change`` holds for each table the folders taken ``out`` (null: all), those put ``in`` with their level, and the ``run``."""
+    for table, c in change.items():
+        now = state.setdefault(table, {"folders": {}, "runs": {}})
+        now["folders"] = {f: level for f, level in now["folders"].items() if c["out"] is not None and f not in c["out"]} | c["in"]
+        if c["run"] is not None:
+            now["runs"][c["run"]] = 1
+
+
+def _state(spark: SparkSession, store_dir: str) -> tuple[int, dict]:
+    """Number of commits so far, and for every table its folders and the runs that wrote to it."""
+    log = f"{store_dir}/{COMMITS}"
+    for chapter in reversed([n for n in _names(spark, log) if n.isdigit()]):
+        names = _names(spark, f"{log}/{chapter}")
+        if "start.json" in names:
+            state = _read_json(spark, f"{log}/{chapter}/start.json")
+            commits = [n for n in names if n[:-5].isdigit()]
+            for name in commits:
+                _apply(state, _read_json(spark, f"{log}/{chapter}/{name}"))
+            return int(chapter) * CHAPTER + len(commits), state
+    return 0, {}
+
+
+def _publish(spark: SparkSession, store_dir: str, change: dict) -> bool:
+    """Commit a change after all others; False if its run is in the log or a folder it takes out is gone."""
+    while True:
+        number, state = _state(spark, store_dir)
+        for table, c in change.items():
+            now = state.get(table, {"folders": {}, "runs": {}})
+            if c["run"] in now["runs"] or not set(c["out"] or []) <= set(now["folders"]):
+                return False
+        chapter = f"{store_dir}/{COMMITS}/{number // CHAPTER:08d}"
+        if number % CHAPTER == 0:
+            _publish_json(spark, f"{chapter}/start.json", state)
+        if _publish_json(spark, f"{chapter}/{number % CHAPTER:04d}.json", change):
+            return True
+
+
+def _write(df: DataFrame, store_dir: str, table: str) -> str:
+    folder = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{store_dir}/{table}/{folder}")
+    return folder
+
+
+def _place(root: str) -> tuple[str, str]:
+    """Store and table name of a table's path."""
+    return tuple(root.rstrip("/").rsplit("/", 1))
+
+
+def commit(spark: SparkSession, store_dir: str, run: str | None, appended: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None) -> bool:
+    """Append to some tables and replace others, all at once; returns False, and changes nothing, if ``run`` has written before."""
+    store_dir = store_dir.rstrip("/")
+    tables = {**appended, **(replaced or {})}
+    state = _state(spark, store_dir)[1]
+    if any(run in state.get(t, {"runs": {}})["runs"] for t in tables):
+        return False
+    change = {t: {"run": run, "out": [] if t in appended else None, "in": {_write(df, store_dir, t): 0}} for t, df in tables.items()}
+    if not _publish(spark, store_dir, change):
+        return False
+    for table in appended:
+        merge_small(spark, store_dir, table)
+    return True
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version of a replaced table; empty before the first one."""
-    newest = _newest_version(spark, root.rstrip("/"))
-    if not newest:
-        return spark.createDataFrame([], schema)
-    path = f"{root.rstrip('/')}/version={newest:06d}"
-    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
+def replace(df: DataFrame, root: str) -> None:
+    """Make ``df`` the table at ``root``."""
+    store_dir, table = _place(root)
+    commit(df.sparkSession, store_dir, None, {}, {table: df})
 
-def batch_path(root: str, label: str) -> str:
-    return f"{root.rstrip('/')}/batch={label}"
 
+def write_batch(df: DataFrame, root: str, run: str) -> bool:
+    """Append ``df`` to the table at ``root`` unless ``run`` has written to it before. Returns whether it wrote."""
+    store_dir, table = _place(root)
+    return commit(df.sparkSession, store_dir, run, {table: df})
 
-def _committed_try(spark: SparkSession, batch: str) -> str | None:
-    """The folder holding a batch's rows: its first committed try, or None."""
-    tries = (f"{batch}/{name}" for name in _children(spark, batch, "try="))
-    return next((t for t in tries if exists(spark, f"{t}/_SUCCESS")), None)
 
+def batch_committed(spark: SparkSession, root: str, run: str) -> bool:
+    """True once the run has written to the table, also if its rows have been merged with others since."""
+    store_dir, table = _place(root)
+    return run in _state(spark, store_dir)[1].get(table, {"runs": {}})["runs"]
 
-def batch_committed(spark: SparkSession, root: str, label: str) -> bool:
-    """True once some try at writing the batch was committed, also if it has been merged with others since."""
-    if _committed_try(spark, batch_path(root, label)) is not None:
-        return True
-    merged = _merged_labels(spark, root)
-    return merged is not None and not merged.filter(merged["label"] == label).isEmpty()
 
+def folders(spark: SparkSession, root: str) -> dict[str, int]:
+    """The folders that a table consists of now, each with its level: how often its rows were merged."""
+    store_dir, table = _place(root)
+    return _state(spark, store_dir)[1].get(table, {"folders": {}})["folders"]
 
-def write_batch(df: DataFrame, root: str, label: str) -> bool:
-    """Write ``df`` as the batch ``label`` of an append-only log, unless that batch is committed already.
 
-    The committed batches are the run ledger: a rerun of the same run finds its batch and writes
-    nothing, and a run that died before its commit is written again, apart from what it left behind.
-    Returns whether it wrote.
-    """
-    if batch_committed(df.sparkSession, root, label):
-        return False
-    df.write.mode("errorifexists").parquet(f"{batch_path(root, label)}/try={uuid.uuid4().hex}")
-    return True
+def read_folders(spark: SparkSession, root: str, names, schema=None) -> DataFrame:
+    paths = [f"{root.rstrip('/')}/{n}" for n in names]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
 
 
 def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The rows of all committed batches of a log; an empty frame before the first one."""
-    root = root.rstrip("/")
-    batches = (_committed_try(spark, f"{root}/{name}") for name in _children(spark, root, "batch="))
-    paths = [b for b in batches if b]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    """The rows of a table as it stands; an empty frame before the first commit."""
+    return read_folders(spark, root, folders(spark, root), schema)
+
 
+#: A replaced table is read in the same way.
+read_latest = read_log
 
-MERGED = "merged"
 
+def tables(spark: SparkSession, store_dir: str) -> list[str]:
+    """Names of the tables that the store's commits know."""
+    return sorted(_state(spark, store_dir.rstrip("/"))[1])
 
-def _merged_labels(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root.rstrip('/')}/{MERGED}"
-    return spark.read.schema("label string").parquet(path) if exists(spark, f"{path}/_SUCCESS") else None
 
+def swap(df: DataFrame, root: str, names: list[str], level: int) -> bool:
+    """Put ``df`` in the place of these folders of a table; False, and no change, if one of them is gone by then."""
+    store_dir, table = _place(root)
+    return _publish(df.sparkSession, store_dir, {table: {"run": None, "out": list(names), "in": {_write(df, store_dir, table): level}}})
 
-def merge_batches(spark: SparkSession, root: str, new_root: str, rows: DataFrame | None = None) -> None:
-    """Write the log at ``root`` as one batch of a new log; ``rows`` may stand for what its batches hold.
 
-    The labels of the merged batches are kept, so a late retry of one of those runs still writes nothing.
-    """
-    root = root.rstrip("/")
-    labels = {name.split("=", 1)[1]: _committed_try(spark, f"{root}/{name}") for name in _children(spark, root, "batch=")}
-    done = {label: path for label, path in labels.items() if path}
-    if not done:
-        return
-    write_batch(spark.read.parquet(*done.values()) if rows is None else rows, new_root, MERGED)
-    names = spark.createDataFrame([(label,) for label in done if label != MERGED], "label string")
-    earlier = _merged_labels(spark, root)
-    (names if earlier is None else names.union(earlier)).coalesce(1).write.parquet(f"{new_root.rstrip('/')}/{MERGED}")
+def merge(spark: SparkSession, root: str, names: list[str], level: int) -> bool:
+    """Merge these folders of a table into one, with as few files as their size needs."""
+    size = sum(_path(spark, f"{root}/{n}")[0].getContentSummary(_path(spark, f"{root}/{n}")[1]).getLength() for n in names)
+    return swap(read_folders(spark, root, names).coalesce(1 + size // FILE_BYTES), root, names, level)
 
 
-def tables(spark: SparkSession, store_dir: str) -> list[str]:
-    """Names of the table folders in a store; stream checkpoints and the outputs of streaming sinks are none."""
-    names = (n for n in _children(spark, store_dir, "") if not n.startswith(("_", ".")))
-    return [n for n in names if not exists(spark, f"{store_dir}/{n}/_spark_metadata")]
-
-
-def compact_table(spark: SparkSession, root: str, new_root: str) -> None:
-    """Copy a table into a new folder with as few files as its size needs: the current version of a replaced
-    table, all committed batches of a log as one, or all files of a plain folder."""
-    if _children(spark, root, "version="):
-        if _newest_version(spark, root):
-            replace(read_latest(spark, root, None), new_root)
-    elif _children(spark, root, "batch="):
-        merge_batches(spark, root, new_root)
-    elif exists(spark, f"{root}/_SUCCESS"):
-        append(spark.read.parquet(root), new_root)
+def merge_small(spark: SparkSession, store_dir: str, table: str) -> None:
+    """Merge folders of the same level once there are ``MERGE_AT`` of them."""
+    root, level = f"{store_dir}/{table}", 0
+    while len(names := [f for f, at in folders(spark, root).items() if at == level]) >= MERGE_AT:
+        merge(spark, root, names, level + 1)
+        level += 1

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -67,10 +68,43 @@ def test_following_goes_on_where_it_stopped(spark, tmp_path):
     assert store.read_log(spark, f"{parts}/events", "id long").count() == store.read_log(spark, f"{tmp_path}/whole/events", "id long").count()
 
 
+def test_a_follow_run_becomes_visible_as_a_whole(spark, tmp_path, monkeypatch):
+    """Stopped after any write and repeated, a run leaves the same trades and events as an undisturbed one."""
+    frames = spark.createDataFrame(feed((1, 0, [snapshot("106", "106.1")]), (2, 10, [bid("107")]), (3, 20, [bid("107", "0"), bid("90")])), FRAMES)
+    trades, runs = open_trade(spark), ratchets(spark, (15, 105.0))
+    events = lambda root: sorted(map(str, store.read_log(spark, f"{root}/events", "id long, kind string").collect()))
+    whole = follow.follow(spark, frames, trades, runs, f"{tmp_path}/whole", "1", at(100)).collect()
+    assert any("close" in e for e in events(f"{tmp_path}/whole"))
+
+    class Stopped(Exception):
+        pass
+
+    def stopping(name, left):
+        real = getattr(store, name)
+
+        def call(*args):
+            if left[0] == 0:
+                raise Stopped
+            left[0] -= 1
+            return real(*args)
+        return call
+
+    for name, calls in (("_write", 0), ("_write", 1), ("_write", 3), ("_publish", 0)):
+        root = f"{tmp_path}/{name}{calls}"
+        with monkeypatch.context() as patch:
+            patch.setattr(store, name, stopping(name, [calls]))
+            with pytest.raises(Stopped):
+                follow.follow(spark, frames, trades, runs, root, "1", at(100))
+        assert store.tables(spark, root) == []
+        for _ in range(2):
+            assert follow.follow(spark, frames, trades, runs, root, "1", at(100)).collect() == whole
+            assert events(root) == events(f"{tmp_path}/whole")
+
+
 def test_files_of_a_dead_run_are_not_read(spark, tmp_path):
     changes = trades_log.as_changes(open_trade(spark), "update", at(5))
     root = trades_log.log_root(str(tmp_path))
-    changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.batch_path(root, 'run')}/try=dead")
+    changes.write.parquet(f"{root}/dead")  # a run that stopped before its commit
     assert store.read_log(spark, root, schemas.TRADE_CHANGES).count() == 0
     assert trades_log.append_changes(changes, str(tmp_path), "run") and not trades_log.append_changes(changes, str(tmp_path), "run")
     assert store.read_log(spark, root, schemas.TRADE_CHANGES).count() == 1

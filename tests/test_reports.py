@@ -186,20 +186,36 @@ def test_compacted_changes_do_what_the_log_did(spark, data_dir):
 
 def test_compacted_store_keeps_rows_and_the_memory_of_its_runs(spark):
     trades = spark.createDataFrame([], schemas.TRADES)
-    old = new_store(spark, "old")
+    root = new_store(spark, "compacted")
+    log = trades_log.log_root(root)
     change = lambda version, op: spark.createDataFrame([(1, version, op)], "id long, version long, op string").select(
         *[c if c in ("id", "version", "op") else F.lit(None).cast(schemas.TRADE_CHANGES[c].dataType).alias(c)
           for c in schemas.TRADE_CHANGES.fieldNames()])
     for version, op in ((1, "insert"), (2, "update"), (3, "update")):
-        trades_log.append_changes(change(version, op), old, f"run-{version}")
-        store.replace(spark.range(version), f"{old}/shortlist")
-        store.append(spark.range(version), f"{old}/candles")
-    new = old
+        trades_log.append_changes(change(version, op), root, f"run-{version}")
+        store.replace(spark.range(version), f"{root}/shortlist")
+        store.write_batch(spark.range(version), f"{root}/candles", f"run-{version}")
+    reader = store.read_log(spark, f"{root}/candles", "id long")
     for _ in range(2):
-        new = compaction.compact(spark, trades, new, new_store(spark, "new"))
-        log = store.read_log(spark, trades_log.log_root(new), schemas.TRADE_CHANGES)
-        assert [(r.id, r.version, r.op) for r in log.collect()] == [(1, 3, "insert")]
-        assert store.read_latest(spark, f"{new}/shortlist", "id long").count() == 3
-        assert spark.read.parquet(f"{new}/candles").count() == 6
-        assert not trades_log.append_changes(change(2, "delete"), new, "run-2")
-    assert trades_log.append_changes(change(4, "delete"), new, "run-4")
+        compaction.compact(spark, trades, root)
+        assert [(r.id, r.version, r.op) for r in store.read_log(spark, log, schemas.TRADE_CHANGES).collect()] == [(1, 3, "insert")]
+        assert store.read_latest(spark, f"{root}/shortlist", "id long").count() == 3
+        assert store.read_log(spark, f"{root}/candles", "id long").count() == 6
+        assert {len(store.folders(spark, f"{root}/{t}")) for t in store.tables(spark, root)} == {1}
+        assert not trades_log.append_changes(change(2, "delete"), root, "run-2")
+    assert reader.count() == 6  # a reader of the earlier state is not disturbed
+    # A run that writes while its log is being compacted loses nothing, and the slower of two compactions gives way.
+    read = store.folders(spark, log)
+    assert trades_log.append_changes(change(4, "delete"), root, "run-4")
+    assert store.swap(change(3, "insert"), log, list(read), 99) and not store.swap(change(9, "insert"), log, list(read), 99)
+    assert sorted(r.version for r in store.read_log(spark, log, schemas.TRADE_CHANGES).collect()) == [3, 4]
+
+
+def test_readers_open_few_folders_however_many_runs_there_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_AT", 4)
+    monkeypatch.setattr(store, "CHAPTER", 5)
+    for run in range(22):
+        assert store.write_batch(spark.range(run, run + 1).coalesce(1), f"{tmp_path}/log", str(run))
+    assert not store.write_batch(spark.range(1), f"{tmp_path}/log", "3")
+    assert [r.id for r in store.read_log(spark, f"{tmp_path}/log", "id long").orderBy("id").collect()] == list(range(22))
+    assert len(store.folders(spark, f"{tmp_path}/log")) <= 6
