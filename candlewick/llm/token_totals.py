@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.sources import store
 
+TABLE = "totals"
 KEYS = ["source", "lang", "tokenizer_version"]
 DELTAS = "source string, lang string, tokenizer_version string, documents long, tokens long"
 
@@ -34,13 +35,13 @@ def signed_deltas(changes: DataFrame) -> DataFrame:
 
 def commit_changes(changes: DataFrame, root: str, batch: str) -> bool:
     """Add a named batch of changes to the totals at ``root``; returns False if it was committed before."""
-    if store.batch_committed(changes.sparkSession, root, batch):
+    if store.batch_committed(changes.sparkSession, f"{root}/{TABLE}", batch):
         return False
-    return store.write_batch(signed_deltas(changes).coalesce(1), root, batch)
+    return store.write_batch(signed_deltas(changes).coalesce(1), f"{root}/{TABLE}", batch)
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer version after all committed batches."""
-    totals = store.read_log(spark, root, DELTAS).groupBy(*KEYS).agg(
+    totals = store.read_log(spark, f"{root}/{TABLE}", DELTAS).groupBy(*KEYS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
