@@ -126,3 +126,13 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
         store.write_batch(candles.filter(F.pmod(F.dayofyear("timestamp"), F.lit(3)) == part), f"{store_dir}/candles", f"days-{part}")
     pc.compact(spark, load(spark, data_dir, "trades"), store_dir)
     return store.read_log(spark, tl.log_root(store_dir), schemas.TRADE_CHANGES)
+
+
+def trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the landed changes in several runs, merge their files, and read every past state of the trades."""
+    store_dir = new_store(spark, "trade_history")
+    changes, log = load(spark, data_dir, "trade_changes"), tl.log_root(store_dir)
+    for part in range(3):
+        tl.append_changes(changes.filter(F.pmod(F.xxhash64("id", "version"), F.lit(3)) == part), store_dir, f"run-{part}")
+    store.merge(spark, log, list(store.folders(spark, log)), 1)
+    return ot.trade_history(load(spark, data_dir, "trades"), store.read_log(spark, log, schemas.TRADE_CHANGES))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import params, schemas
@@ -81,19 +81,44 @@ def trade_upsert(trades: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.filter(exists).select("id", row.alias("_r")).select("id", *[F.col(f"_r.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
-def net_changes(trades: DataFrame, changes: DataFrame) -> DataFrame:
-    """One change per trade that does to the snapshot what all of its changes do, in the log's columns.
-
-    A change counts if it creates, sets or removes a row: an update of an absent row and a delete of one do
-    nothing. Trades that are absent before and after have none. Reducing the result again changes nothing.
-    """
-    from pyspark.sql import Window
-
+def _walked(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes with ``_stored`` (the snapshot holds the trade) and ``_counts``: it creates, sets or removes a row. An update
+    of an absent row and a delete of one do nothing."""
     stored = trades.select("id", F.lit(True).alias("_stored"))
     before = Window.partitionBy("id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
     was_set = F.last(F.when(F.col("op") != "update", F.col("op") == "insert"), True).over(before)
-    walked = normalise_changes(changes).join(stored, "id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False))).withColumn(
+    return normalise_changes(changes).join(stored, "id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False))).withColumn(
         "_counts", (F.col("op") == "insert") | F.coalesce(was_set, "_stored"))
+
+
+def trade_history(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state that each trade was in: the snapshot is state 0, and every change that does something leads to the next.
+
+    A state is valid from its change to the next one, as logged. The state after a delete gives no row.
+    """
+    order = Window.partitionBy("id").orderBy("version")
+    led_to = _walked(trades, changes).filter("_counts").select(
+        "id", F.row_number().over(order).alias("state"), F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(order).alias("valid_to"), "op", *VALUE_COLUMNS)
+    first = led_to.filter("state = 1").select("id", F.col("valid_from").alias("valid_to"))
+    start = trades.join(first, "id", "left").select(
+        "id", F.lit(0).alias("state"), F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", *VALUE_COLUMNS)
+    return start.unionByName(led_to.filter("op != 'delete'").drop("op"))
+
+
+def trades_as_of(history: DataFrame, at) -> DataFrame:
+    """The trades table as it stood at a time, from its history."""
+    time = ts_lit(at)
+    held = (F.col("valid_from").isNull() | (F.col("valid_from") <= time)) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+    return history.filter(held).select(*TRADE_COLUMNS)
+
+
+def net_changes(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """One change per trade that does to the snapshot what all of its changes do, in the log's columns.
+
+    Trades that are absent before and after have none. Reducing the result again changes nothing.
+    """
+    walked = _walked(trades, changes)
     last = F.max_by(F.struct("op", "changed_at", *VALUE_COLUMNS), F.when(F.col("_counts"), F.col("version")))
     net = walked.groupBy("id", "_stored").agg(F.max("version").alias("version"), F.max("_counts").alias("_any"), last.alias("_last"))
     gone = F.col("_last.op") == "delete"
