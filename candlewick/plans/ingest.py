@@ -1,6 +1,7 @@
 """Incremental candle ingest from landed chart payloads.
 
-The candle store is append-only Parquet: the stored history plus one folder of appended files.
+The candle store is append-only Parquet: the stored history plus one folder of appended files, which are laid out by
+base, period and date, so that a screen or an append opens only the files it can need.
 A run decodes payloads, quarantines rejects, keeps one row per new key (earliest fetch, then earliest
 element of its body) and appends only keys not already stored, so a rerun appends nothing.
 """
@@ -11,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick import params, schemas
 from candlewick.functions.timeutil import ts_lit
@@ -22,12 +24,22 @@ from candlewick.sources import store
 CANDLE_COLUMNS = [f.name for f in schemas.CANDLES.fields]
 
 
-def read_candles(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The candle table spread over several folders (stored history, appended files)."""
-    existing = [p for p in paths if _exists(spark, p)]
-    if not existing:
-        return spark.createDataFrame([], schemas.CANDLES)
-    return spark.read.schema(schemas.CANDLES).parquet(*existing)
+LAYOUT = ("base", "period", "date")
+
+
+def read_candles(spark: SparkSession, paths: list[str], first=None, last=None) -> DataFrame:
+    """The candle table spread over several folders (stored history, appended files), laid out by date or not.
+
+    With ``first`` and ``last`` (time columns) only rows between them are read, and only folders of their dates.
+    """
+    dated = T.StructType([*schemas.CANDLES.fields, T.StructField("date", T.DateType())])
+    rows = spark.createDataFrame([], schemas.CANDLES)
+    for k, path in enumerate(p for p in paths if _exists(spark, p)):
+        part = spark.read.schema(dated).parquet(path)
+        if first is not None:
+            part = part.filter(F.col("timestamp").between(first, last) & (F.col("date").isNull() | F.col("date").between(F.to_date(first), F.to_date(last))))
+        rows = rows.unionByName(part.select(*CANDLE_COLUMNS)) if k else part.select(*CANDLE_COLUMNS)
+    return rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,17 +72,17 @@ def first_writes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def new_candles(payloads: DataFrame, stored: DataFrame) -> DataFrame:
+def new_candles(payloads: DataFrame, stored) -> DataFrame:
     """Rows to append: first writes of keys that the store does not hold yet.
 
-    Only the stored candles of the new rows' time range are read, however long the history is.
+    ``stored(first, last)`` gives the stored candles between two times. Only the stored candles of the new rows' time range are read, however long the history is.
     """
     shared_dir(payloads.sparkSession)
     fresh = first_writes(pl.candle_ingest(payloads, with_position=True)).checkpoint(eager=True)
     first, last = fresh.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
     if first is None:
         return fresh
-    near = stored.filter(F.col("timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    near = stored(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
     return fresh.join(near.select(*schemas.CANDLE_KEY), schemas.CANDLE_KEY, "left_anti")
 
 
@@ -81,13 +93,13 @@ def ingest_candles(spark: SparkSession, payloads: DataFrame, candle_paths: list[
     run wrote; re-evaluating it never re-reads the grown store.
     """
     appended_dir = os.path.join(store_dir, "candles")
-    stored = read_candles(spark, [*candle_paths, appended_dir])
+    stored = lambda first, last: read_candles(spark, [*candle_paths, appended_dir], first, last)
     rejects, rejects_dir = pl.ingest_rejects(payloads), os.path.join(store_dir, "payload_rejects")
     if store.exists(spark, rejects_dir):
         rejects = rejects.exceptAll(spark.read.schema(rejects.schema).parquet(rejects_dir)).checkpoint(eager=True)
     store.append(rejects, rejects_dir)
     rows = new_candles(payloads, stored).checkpoint(eager=True)
-    store.append(rows, appended_dir)
+    store.append(rows.withColumn("date", F.to_date("timestamp")), appended_dir, LAYOUT)
     return rows
 
 

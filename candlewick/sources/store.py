@@ -29,9 +29,12 @@ MERGE_AT = 50
 FILE_BYTES = 256 * 2**20
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Add files to a plain folder that no store keeps."""
-    df.write.mode("append").parquet(path)
+def append(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
+    """Add files to a plain folder that no store keeps, in a subfolder for each value of the columns ``by``.
+
+    Rows are dealt out by these columns first, large groups to several tasks, so that files are few and of even size.
+    """
+    (df.hint("rebalance", *by) if by else df).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def _path(spark: SparkSession, path: str):

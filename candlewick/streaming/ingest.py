@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.plans import ingest as pi
@@ -29,7 +30,8 @@ def start_payload_ingest(spark: SparkSession, payload_stream: DataFrame, candle_
         if store.batch_committed(spark, root, label):
             return
         store.write_batch(pl.ingest_rejects(batch), os.path.join(store_dir, "payload_rejects"), label)
-        stored = pi.read_candles(spark, candle_paths).unionByName(store.read_log(spark, root, schemas.CANDLES))
+        stored = lambda first, last: pi.read_candles(spark, candle_paths, first, last).unionByName(
+            store.read_log(spark, root, schemas.CANDLES).filter(F.col("timestamp").between(first, last)))
         store.write_batch(pi.new_candles(batch, stored), root, label)
 
     writer = payload_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -115,3 +115,24 @@ def test_load_tables_fails_on_a_type_mismatch(spark, tmp_path):
     good.write.parquet(path)
     with pytest.raises(SchemaMismatch):
         load_table(spark, "shortlist", path)
+
+
+def test_appended_candles_are_laid_out_for_pruning(spark, sf_dir, tmp_path):
+    """A screen and an append open only the folders of their base, period and dates."""
+    from pyspark.sql import functions as F
+
+    from candlewick.plans import ingest as pi
+    from candlewick.sources.tables import load
+
+    payloads = load(spark, sf_dir, "chart_payloads")
+    rows = pi.ingest_candles(spark, payloads, [], str(tmp_path))
+    path = pi.appended_dir(str(tmp_path))
+    assert sorted(map(str, pi.read_candles(spark, [path]).collect())) == sorted(map(str, rows.select(*pi.CANDLE_COLUMNS).collect()))
+    times = [F.lit("2026-03-11 00:00:00").cast("timestamp"), F.lit("2026-03-11 23:00:00").cast("timestamp")]
+    near = pi.read_candles(spark, [path], *times).filter("base = 'USDT' AND period = 900")
+    assert near.count() == rows.filter(F.col("timestamp").between(*times) & F.expr("base = 'USDT' AND period = 900")).count() > 0
+    assert all("/base=" in f and "/date=" in f for f in pi.read_candles(spark, [path]).inputFiles())
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "base" in filters and "period" in filters and "date" in filters
+    assert pi.ingest_candles(spark, payloads, [], str(tmp_path)).count() == 0
