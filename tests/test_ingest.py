@@ -1,12 +1,15 @@
 """Ingest jobs against DuckDB SQL, and the payload rules on hand-made payloads."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from candlewick import schemas
 from candlewick.jobs import ingest as ji
+from candlewick.plans import corrections as pc
 from candlewick.plans import ingest as pi
+from candlewick.session import new_store
 from candlewick.sources import payloads as pl
 from tests.oracle import assert_same, sql_for
 
@@ -18,6 +21,7 @@ KEYS = {
     "drop_placeholders": None,
     "ingest_candles": ["base", "quote", "period", "timestamp"],
     "candle_append": None,
+    "candle_corrections": ["base", "quote", "period", "timestamp"],
     "load_tables": ["name"],
 }
 
@@ -43,8 +47,6 @@ def _element(date="1773273600000", **over):
 
 
 def _payloads(spark, rows):
-    import json
-
     data = []
     for i, (status, body) in enumerate(rows):
         text = body if isinstance(body, str) or body is None else json.dumps(body)
@@ -136,3 +138,25 @@ def test_appended_candles_are_laid_out_for_pruning(spark, sf_dir, tmp_path):
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "base" in filters and "period" in filters and "date" in filters
     assert pi.ingest_candles(spark, payloads, [], str(tmp_path)).count() == 0
+
+
+def test_corrections_last_and_late_responses_do_not_undo_them(spark):
+    # Made-up bars: A was stored twice while unfinished, B is right but for rounding, C is not stored.
+    first = T0 - dt.timedelta(minutes=4)
+    bar = lambda quote, high: ("USDT", quote, 900, first, high, 1.0, 1.5, 1.5, 1.25, 10.0)
+    stored = f"{new_store(spark, 'corrected')}/candles"
+    spark.createDataFrame([bar("A", 1.9), bar("A", None), bar("B", 2.000001)], schemas.CANDLES).write.parquet(stored)
+    store_dir = new_store(spark, "corrections")
+
+    def run(name, minutes, **values):
+        body = json.dumps([_element(str(int(first.timestamp() * 1000)), **values)])
+        rows = [("USDT", q, 900, 200, T0 + dt.timedelta(minutes=minutes), body) for q in ("A", "A", "B", "C")]
+        changed = pc.correct_candles(spark, spark.createDataFrame(rows, schemas.CHART_PAYLOADS), [stored], store_dir, name)
+        highs = sorted((r.quote, round(r.high, 3)) for r in pc.current_candles(spark, [stored], store_dir).collect())
+        return sorted(r.quote for r in changed.collect()), highs
+
+    corrected = [("A", 2.0), ("A", 2.0), ("B", 2.0)]
+    assert run("one", 5) == (["A"], corrected)
+    assert run("one", 5) == ([], corrected)
+    assert run("late", 1, high="1.8")[1][:2] == corrected[:2]
+    assert run("two", 9, high="3") == (["A", "B"], [("A", 3.0), ("A", 3.0), ("B", 3.0)])
