@@ -16,3 +16,10 @@ CYCLE_RUN_ID = "cycle-1773273900"
 SWEEP_MIN_NOTIONAL = [3000.0, 6000.0, 12000.0]
 SWEEP_MAX_VOLATILITY = [0.01, 0.02, 0.04]
 SWEEP_STOP_LOSS = [0.0025, 0.005, 0.01]
+WALK_CUTS = [24, 48, 72]  # runs at which thresholds are chosen anew: every six hours
+RETURN_HOURS = [1, 4, 12]
+# The profit curve follows the feed window, one point for each refresh run.
+FEED_FIRST_RUN = "2026-03-11T12:05:00+00:00"
+FEED_RUNS = 145
+FEED_STEP_SECONDS = 300
+ORDER_VALUE = 1000.0  # units of the pricing currency that each trade buys for

@@ -86,6 +86,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                               d.SWEEP_MAX_VOLATILITY, d.SWEEP_STOP_LOSS)
 
 
+def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the thresholds that did best so far earned in the six hours after."""
+    return bt.walk_forward(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS, d.WALK_CUTS, d.SWEEP_MIN_NOTIONAL,
+                           d.SWEEP_MAX_VOLATILITY, d.SWEEP_STOP_LOSS)
+
+
+def confidence_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bt.confidence_returns(_candles(spark, data_dir), d.HISTORY_FIRST_RUN, d.HISTORY_RUNS, d.RETURN_HOURS)
+
+
 def exclude_leveraged(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.exclude_leveraged(_candles(spark, data_dir).select("quote").distinct())
 

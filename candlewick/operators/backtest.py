@@ -12,17 +12,20 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import params
+from candlewick.functions.numbers import ratio
 from candlewick.functions.timeutil import epoch_seconds
 from candlewick.operators.candles import select_series
-from candlewick.operators.screen import run_number, run_time, trending_runs
+from candlewick.operators.screen import eligible_runs, run_number, run_time, trending_runs
 
 #: (min_notional, max_volatility, stop_loss)
 Setting = tuple[float, float, float]
 DEFAULTS: Setting = (params.MIN_NOTIONAL, params.MAX_VOLATILITY, params.STOP_LOSS)
+#: Mean ratios closer than this count as equal.
+SAME_MEAN = 1e-9
 POSITIONS = "quote string, setting int, opened int, closed int, open float, close float"
 
 
@@ -90,17 +93,76 @@ def screen_backtest(candles: DataFrame, first_as_of, runs: int, step_seconds: in
     at = lambda run: run_time(F.col(run), first_as_of, step_seconds)
     return paper_positions(candles, [setting], first_as_of, runs, step_seconds).select(
         "quote", at("opened").alias("opened_at"), at("closed").alias("closed_at"), "open", "close",
-        (F.col("close").cast("double") / F.col("open").cast("double")).alias("ratio"))
+        ratio(F.col("close"), F.col("open")).alias("ratio"))
 
 
 def threshold_sweep(candles: DataFrame, first_as_of, runs: int, min_notional: list[float], max_volatility: list[float],
                     stop_loss: list[float], step_seconds: int = params.PERIOD) -> DataFrame:
     """The backtest summed up for every combination of the thresholds; one that buys nothing has zeros."""
     settings = list(product(min_notional, max_volatility, stop_loss))
-    ratio = F.col("close").cast("double") / F.col("open").cast("double")
+    earned = ratio(F.col("close"), F.col("open"))
     sums = paper_positions(candles, settings, first_as_of, runs, step_seconds).groupBy("setting").agg(
-        F.count("*").alias("positions"), F.count("closed").alias("closed"), F.count_if(ratio > 1).alias("won"),
-        F.avg(ratio).alias("mean_ratio"))
+        F.count("*").alias("positions"), F.count("closed").alias("closed"), F.count_if(earned > 1).alias("won"),
+        F.avg(earned).alias("mean_ratio"))
     grid = candles.sparkSession.createDataFrame(
         [(i, *s) for i, s in enumerate(settings)], "setting int, min_notional double, max_volatility double, stop_loss double")
     return grid.join(sums, "setting", "left").fillna(0, ["positions", "closed", "won"]).drop("setting")
+
+
+def walk_forward(candles: DataFrame, first_as_of, runs: int, cuts: list[int], min_notional: list[float], max_volatility: list[float],
+                 stop_loss: list[float], step_seconds: int = params.PERIOD) -> DataFrame:
+    """Are tuned thresholds worth anything afterwards? One row per cut, a run number.
+
+    The setting with the best mean ratio over the positions closed before the cut is chosen (means within ``SAME_MEAN``
+    count as equal, the smaller thresholds win), and judged by the positions that it opens from the cut to the next one.
+    Before any position has closed the defaults are chosen. All settings share one walk through the runs.
+    """
+    settings = sorted({*product(min_notional, max_volatility, stop_loss), DEFAULTS})
+    default = settings.index(DEFAULTS)
+    periods = list(zip(sorted(cuts), [*sorted(cuts)[1:], runs]))
+    spark = candles.sparkSession
+    grid = spark.createDataFrame(
+        [(c, i, *s) for c, _ in periods for i, s in enumerate(settings)],
+        "cut int, setting int, min_notional double, max_volatility double, stop_loss double")
+    period = F.explode(F.array(*[F.struct(F.lit(c).alias("cut"), F.lit(n).alias("next")) for c, n in periods]))
+    earned = ratio(F.col("close"), F.col("open"))
+    later = (F.col("opened") >= F.col("cut")) & (F.col("opened") < F.col("next"))
+    sums = paper_positions(candles, settings, first_as_of, runs, step_seconds).select("*", period.alias("_p")).select("*", "_p.*").groupBy(
+        "cut", "setting").agg(
+            F.avg(F.when(F.col("closed") < F.col("cut"), earned)).alias("past"), F.count_if(later).alias("positions"),
+            F.count_if(later & F.col("closed").isNotNull()).alias("closed"), F.count_if(later & (earned > 1)).alias("won"),
+            F.avg(F.when(later, earned)).alias("mean_ratio"))
+    same_cut = Window.partitionBy("cut")
+    best, is_default = F.max("past").over(same_cut), F.col("setting") == default
+    eligible = F.coalesce(F.when(best.isNull(), is_default).otherwise(F.col("past") >= best - SAME_MEAN), F.lit(False))
+    judged = grid.join(sums, ["cut", "setting"], "left").fillna(0, ["positions", "closed", "won"]).withColumns({
+        "default_mean_ratio": F.max(F.when(is_default, F.col("mean_ratio"))).over(same_cut), "eligible": eligible})
+    first = F.row_number().over(same_cut.orderBy("setting"))
+    return judged.filter("eligible").withColumn("place", first).filter("place = 1").select(
+        run_time(F.col("cut"), first_as_of, step_seconds).alias("cut"), "min_notional", "max_volatility", "stop_loss",
+        "positions", "closed", "won", "mean_ratio", "default_mean_ratio")
+
+
+def confidence_returns(candles: DataFrame, first_as_of, runs: int, hours: list[int], step_seconds: int = params.PERIOD,
+                       base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
+    """Does confidence predict anything? Mean later return of all eligible markets by tenth of confidence, 1 the highest.
+
+    Markets are ranked within each run. A return compares the market's price some hours later with that of the run; there
+    is none after the last run or without both prices.
+    """
+    scored = eligible_runs(candles, first_as_of, runs, step_seconds, base, period).select(
+        "quote", "k", ratio(F.col("average"), F.col("ma_med")).alias("confidence")).filter(F.col("confidence").isNotNull())
+    run = Window.partitionBy("k")
+    rank = F.row_number().over(run.orderBy(F.desc("confidence"), "quote"))
+    tenths = scored.select("quote", "k", (1 + F.floor(10 * (rank - 1) / F.count("*").over(run))).cast("int").alias("tenth"))
+
+    newest = newest_prices(candles, first_as_of, runs, step_seconds, base, period)
+    until = F.lead("k", 1, runs).over(Window.partitionBy("quote").orderBy("k")) - 1
+    prices = newest.withColumn("until", until).select("quote", F.explode(F.sequence("k", "until")).alias("k"), F.col("average").alias("price"))
+    later = F.explode(F.array(*[F.struct(F.lit(h).alias("hours"), (F.col("k") + h * 3600 // step_seconds).alias("k")) for h in hours]))
+    returns = tenths.join(prices, ["quote", "k"]).select("quote", "tenth", F.col("price").alias("before"), later.alias("_l")).select(
+        "quote", "tenth", "before", "_l.*").join(prices, ["quote", "k"])
+    earned = ratio(F.col("price"), F.col("before"))
+    sums = returns.groupBy("hours", "tenth").agg(F.count(earned).alias("returns"), F.avg(earned).alias("mean_return"))
+    grid = candles.sparkSession.createDataFrame([(h, t) for h in hours for t in range(1, 11)], "hours int, tenth int")
+    return grid.join(sums, ["hours", "tenth"], "left").fillna(0, ["returns"])

@@ -71,6 +71,24 @@ def book_at(frames: DataFrame) -> DataFrame:
     return final.filter(~F.col("_w.removal")).select("conn_id", "price_key", "_w.side", "_w.price", "_w.size")
 
 
+def book_after(frames: DataFrame, moments: DataFrame) -> DataFrame:
+    """The whole book of a connection right after each message that ``moments`` names (``conn_id``, ``sequence``, ``position``).
+
+    As in ``book_at``, a level is the last write of its price key since the last snapshot, so nothing is replayed.
+    Meant for a few messages a connection, as its writes are read once for each.
+    """
+    wanted = moments.select("conn_id", msg_key().alias("_moment")).distinct()
+    latched = fr.latched_frames(frames).join(wanted.select("conn_id").distinct(), "conn_id", "left_semi")
+    rows = _write_rows(latched).filter(F.col("_kind") != MARK).join(wanted, "conn_id").filter(msg_key() <= F.col("_moment"))
+    place = F.struct("sequence", "position", "_sub")
+    last = rows.groupBy("conn_id", "_moment", "_kind", "price_key").agg(
+        F.max_by(F.struct("side", "price", "size", "removal"), place).alias("_w"), F.max(place).alias("_written"))
+    snapshot = F.max(F.when(F.col("_kind") == RESET, F.col("_written"))).over(Window.partitionBy("conn_id", "_moment"))
+    held = last.withColumn("_snapshot", snapshot).filter(
+        (F.col("_kind") == WRITE) & (F.col("_written") > F.col("_snapshot")) & ~F.coalesce("_w.removal", F.lit(False)))
+    return held.select("conn_id", "_moment.*", "price_key", "_w.side", "_w.price", "_w.size")
+
+
 def best_levels(levels: DataFrame) -> DataFrame:
     """Highest bid and lowest ask per connection with sizes; equal prices resolved by the smallest price text."""
     order = F.when(F.col("side") == "bid", -F.col("price")).otherwise(F.col("price"))

@@ -145,9 +145,10 @@ def rolling_volatility(series: DataFrame) -> DataFrame:
     return series_indicators(series, volatility=SCREEN_VOLATILITY).select("quote", "timestamp", "volatility_med")
 
 
-def screen_indicators(series: DataFrame) -> DataFrame:
-    """Newest row per series with ma_short, ma_med, ma_long, base_volume_med and volatility_med."""
-    return newest_indicators(series, SCREEN_MEANS, SCREEN_NOTIONAL, SCREEN_VOLATILITY)
+def screen_indicators(series: DataFrame, short: int = params.MA_SHORT, med: int = params.MA_MED, long: int = params.MA_LONG) -> DataFrame:
+    """Newest row per series with ma_short, ma_med, ma_long, base_volume_med and volatility_med, over so many preceding rows."""
+    means = {"ma_short": short, "ma_med": med, "ma_long": long}
+    return newest_indicators(series, means, {"base_volume_med": med}, {"volatility_med": med})
 
 
 def trend_snapshot(series: DataFrame) -> DataFrame:

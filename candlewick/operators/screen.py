@@ -55,11 +55,12 @@ def universe_flags(stats: DataFrame, as_of, max_staleness_seconds: int = params.
     )
 
 
-def eligible_universe(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
-    """Markets fit to screen: not leveraged or stable, fresh, priced above a floor, nearly full coverage."""
-    stats = universe_stats(candles.filter(~is_excluded(F.col("quote"))), as_of, base, period)
+def eligible_universe(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD, ma_long: int = params.MA_LONG,
+                      min_price: float = params.MIN_PRICE, max_staleness_seconds: int = params.MAX_STALENESS_SECONDS) -> DataFrame:
+    """Markets fit to screen: not leveraged or stable, fresh, priced above a floor, nearly full coverage of the longest mean."""
+    stats = universe_stats(candles.filter(~is_excluded(F.col("quote"))), as_of, base, period, period * ma_long)
     return (
-        universe_flags(stats, as_of)
+        universe_flags(stats, as_of, max_staleness_seconds, min_price, ma_long - params.COVERAGE_SLACK)
         .filter(F.col("fresh") & F.col("priced") & F.col("covered"))
         .select("quote", "last_timestamp", "min_average", "rows")
     )
@@ -88,11 +89,12 @@ def liquid_by_notional(candles: DataFrame, as_of, base: str = params.BASE, perio
 
 
 def latest_indicators(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD,
-                      universe: DataFrame | None = None) -> DataFrame:
-    """Newest row of each eligible market with its indicators over its whole history."""
+                      universe: DataFrame | None = None, ma_short: int = params.MA_SHORT, ma_med: int = params.MA_MED,
+                      ma_long: int = params.MA_LONG) -> DataFrame:
+    """Newest row of each eligible market with its indicators over its whole history; means take so many preceding rows."""
     if universe is None:
-        universe = eligible_universe(candles, as_of, base, period)
-    newest = ind.screen_indicators(select_series(candles, base, period, as_of))
+        universe = eligible_universe(candles, as_of, base, period, ma_long)
+    newest = ind.screen_indicators(select_series(candles, base, period, as_of), ma_short, ma_med, ma_long)
     return newest.join(universe.select("quote"), "quote", "left_semi").select(
         "quote", "timestamp", "average", "volume", "ma_short", "ma_med", "ma_long", "base_volume_med", "volatility_med"
     )
@@ -117,8 +119,8 @@ def risk_filter(indicators: DataFrame) -> DataFrame:
     return indicators.filter(safe()).select("quote", "base_volume_med", "volatility_med")
 
 
-def score_candidates(indicators: DataFrame, as_of) -> DataFrame:
-    """Stop target and confidence for every row: ``target = average * 0.995``, ``confidence = average / ma_med``.
+def score_candidates(indicators: DataFrame, as_of, stop_loss: float = params.STOP_LOSS) -> DataFrame:
+    """Stop target and confidence for every row: ``target = average * (1 - stop_loss)``, ``confidence = average / ma_med``.
 
     ``timestamp`` is the run time, not the candle time.
     """
@@ -126,15 +128,23 @@ def score_candidates(indicators: DataFrame, as_of) -> DataFrame:
         "quote",
         ts_lit(as_of).alias("timestamp"),
         "average",
-        (F.col("average").cast("double") * params.STOP_FACTOR).alias("target"),
+        (F.col("average").cast("double") * (1.0 - stop_loss)).alias("target"),
         ratio(F.col("average"), F.col("ma_med")).alias("confidence"),
     )
 
 
-def build_shortlist(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
-    """The production screen: universe, indicators, trend and risk filters, scores."""
-    latest = latest_indicators(candles, as_of, base, period)
-    return score_candidates(latest.filter(trending(latest) & safe()), as_of)
+def build_shortlist(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD, *, ma_short: int = params.MA_SHORT,
+                    ma_med: int = params.MA_MED, ma_long: int = params.MA_LONG, min_price: float = params.MIN_PRICE,
+                    max_staleness_seconds: int = params.MAX_STALENESS_SECONDS, min_notional: float = params.MIN_NOTIONAL,
+                    max_volatility: float = params.MAX_VOLATILITY, stop_loss: float = params.STOP_LOSS) -> DataFrame:
+    """The production screen: universe, indicators, trend and risk filters, scores.
+
+    Means, notional and volatility take ``ma_...`` preceding rows. The other keywords are the limits of the universe
+    (``min_price``, ``max_staleness_seconds``) and of the risk filter, and how far below its price a market's stop sits.
+    """
+    universe = eligible_universe(candles, as_of, base, period, ma_long, min_price, max_staleness_seconds)
+    latest = latest_indicators(candles, as_of, base, period, universe, ma_short, ma_med, ma_long)
+    return score_candidates(latest.filter(trending(latest) & safe(min_notional, max_volatility)), as_of, stop_loss)
 
 
 def screen_diagnostics(candles: DataFrame, as_of, base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
@@ -190,9 +200,9 @@ def run_time(run: Column, first_as_of, step_seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(epoch_seconds(first_as_of)) + run.cast("long") * step_seconds)
 
 
-def trending_runs(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
+def eligible_runs(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
                   base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
-    """The markets in an uptrend at each of ``runs`` run times ``first_as_of + k * step``, with their indicators.
+    """The eligible markets at each of ``runs`` run times ``first_as_of + k * step``, with their indicators.
 
     One plan for all runs, without re-reading history per run:
 
@@ -248,8 +258,14 @@ def trending_runs(candles: DataFrame, first_as_of, runs: int, step_seconds: int
         .filter(F.col("k").between(0, runs - 1))
         .filter((F.col("rows") > params.MA_LONG - params.COVERAGE_SLACK) & (F.col("min_average") > params.MIN_PRICE))
     )
-    kept = candidates.join(universe, ["quote", "k"], "left_semi")
-    return kept.filter(trending(kept))
+    return candidates.join(universe, ["quote", "k"], "left_semi")
+
+
+def trending_runs(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,
+                  base: str = params.BASE, period: int = params.PERIOD) -> DataFrame:
+    """The eligible markets that are in an uptrend at each run."""
+    eligible = eligible_runs(candles, first_as_of, runs, step_seconds, base, period)
+    return eligible.filter(trending(eligible))
 
 
 def shortlist_history(candles: DataFrame, first_as_of, runs: int, step_seconds: int = params.PERIOD,

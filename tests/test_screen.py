@@ -66,3 +66,19 @@ def test_chunked_windows_equal_one_partition(spark, sf_dir):
     for a, b in zip(whole, chunked):
         assert a[:2] == b[:2]
         assert all((x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(a[2:], b[2:]))
+
+
+def test_screen_by_other_thresholds(spark, sf_dir):
+    """The same SQL with other numbers in it gives what the keywords give."""
+    from candlewick.jobs import defaults as d
+    from candlewick.operators import screen as sc
+    from candlewick.sources.tables import load
+
+    candles, sql = load(spark, sf_dir, "candles"), sql_for("build_shortlist")
+    changes = {"> 6000": "> 1000", "< 0.02": "< 0.05", "0.995": "0.98", "5 PRECEDING": "3 PRECEDING", "30 PRECEDING": "12 PRECEDING"}
+    for old, new in changes.items():
+        assert old in sql
+        sql = sql.replace(old, new)
+    rows = sc.build_shortlist(candles, d.RUN_TIME, min_notional=1000, max_volatility=0.05, stop_loss=0.02, ma_short=3, ma_med=12)
+    assert rows.count() and rows.exceptAll(js.build_shortlist(spark, sf_dir)).count()
+    assert_same(rows, sql, sf_dir, ["quote"], rel=1e-5)
