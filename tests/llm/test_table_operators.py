@@ -165,6 +165,18 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.assign_shards(docs.limit(0), 8).count() == 0
 
 
+def test_every_row_goes_on_clockwise_to_the_first_shard_with_room(spark):
+    docs = documents(spark, [prose(i, 3) for i in range(400)])
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - 6).alias("cell")
+    room, want = {s: 400 // 7 + (s < 400 % 7) for s in range(7)}, {}
+    points = sharding.ring_points(7, cells=64)
+    for place, i in sorted((r["cell"], r["doc_id"]) for r in docs.select(cell, "doc_id").collect()):
+        clockwise = [shard for at, shard in points if at >= place] + [shard for at, shard in points if at < place]
+        want[i] = next(shard for shard in clockwise if room[shard])
+        room[want[i]] -= 1
+    assert {r["doc_id"]: r["shard"] for r in sharding.assign_shards(docs, 7, cells=64).collect()} == want
+
+
 def test_pipeline_stages(spark, tmp_path):
     passage = prose("benchmark", 40)
     good = [prose(i, 90) for i in range(20)]

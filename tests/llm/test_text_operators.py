@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -108,6 +109,30 @@ def test_common_lines_are_removed_and_depleted_documents_rejected(spark):
     assert lines.clean_documents(docs.limit(0)).count() == 0
 
 
+def test_line_verdicts_equal_counting_every_line(spark):
+    rng = random.Random(4)
+    pool = [prose(f"line {i}", rng.randint(1, 30)) for i in range(12)]
+    write = lambda line: line.upper() if rng.random() < 0.3 else line.replace(" ", rng.choice([" ", "  ", "\t"]))
+    texts = ["\n".join([*(write(pool[int(12 * rng.random() ** 2)]) for _ in range(rng.randint(0, 8))), prose(i, rng.choice([3, 30, 90]))]) for i in range(80)]
+    texts += texts[:15] + [None]
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "b").when(F.col("doc_id") % 3 == 1, "a"))
+    got = {r["doc_id"]: r for r in lines.document_verdicts(docs, line_limit=6).collect()}
+    normal = lambda line: " ".join(re.findall(r"[^\x20\x09-\x0D]+", line)).lower()
+    holders = collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in filter(None, map(normal, (text or "").split("\n"))):
+            holders[i % 3, line].add((got[i]["text_key"], text))
+    for i, text in enumerate(texts):
+        words = removed = 0
+        for line in filter(None, map(normal, (text or "").split("\n"))):
+            n, held = len(line.split()), holders[i % 3, line]
+            words += n
+            removed += n * (len(held) > 6 and min(held)[1] != text)
+        assert got[i]["removed_words"] == removed
+        assert got[i]["kept"] == (not got[i]["base_failed"] and removed <= 0.7 * words)
+    assert len({(r["base_failed"], r["kept"]) for r in got.values()}) == 3
+
+
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), bpe.RANK_FILE)
 
 
@@ -366,6 +391,23 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert unlearnt.filter("score > 0").count() == 0
 
 
+def test_labels_of_held_out_rows_change_no_score(spark, tmp_path):
+    held = {i for i in range(300) if zlib.crc32(str(i).encode()) % 4 == 2}
+    # Made-up insult in every fifth text.
+    texts = [prose(i, 30) + (" zuqworing" if i % 5 == 0 else "") for i in range(300)]
+    scores = []
+    for wrong in (False, True):
+        folder = str(tmp_path / str(wrong))
+        documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, int((i % 5 == 0) != (wrong and i in held))) for i in range(300)]
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        rows = toxicity.document_toxicity(spark, folder).collect()
+        assert {r["doc_id"] for r in rows if r["held_out"]} == held
+        scores.append({r["doc_id"]: r["score"] for r in rows})
+    assert scores[0] == scores[1]
+    assert all((scores[0][i] >= 0.3) == (i % 5 == 0) for i in held)
+
+
 def test_columns_with_clashing_names_stay_as_they_are(spark):
     docs = documents(spark, [prose(i) for i in range(4)]).withColumns({c: F.concat(F.lit(c), "doc_id") for c in CLASHES})
     benchmark = spark.createDataFrame([(1, prose(3))], "item_id long, text string")
