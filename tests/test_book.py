@@ -156,3 +156,27 @@ def test_an_emptied_book_has_no_top(spark):
     frames = spark.createDataFrame([(1, 1, "A_B", None, b) for b in bodies], "conn_id long, trade_id long, pair string, received_at timestamp, body string")
     assert book.top_of_book(frames).count() == 0
     assert [r["ask"] for r in book.quote_stream(frames).orderBy("sequence").collect()] == [2.0, None]
+
+
+@pytest.mark.parametrize("query", [book.book_at, book.quote_stream, book.bid_changes, book.quotes_with_flags, book.book_depth])
+def test_frames_are_parsed_and_shuffled_once(spark, odd_dir, capsys, query):
+    query(spark.read.parquet(os.path.join(odd_dir, "frames.parquet"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count("FileScan") == 1
+
+
+def test_a_larger_feed_has_more_tasks(spark, odd_dir, monkeypatch):
+    frames = spark.read.parquet(os.path.join(odd_dir, "frames.parquet"))
+    whole = sorted(tuple(r) for r in book.book_at(frames).collect())
+    monkeypatch.setattr(book, "TASK_FRAMES", frames.count() // 40)
+    spread = book.book_at(frames)
+    assert spread.rdd.getNumPartitions() >= 40
+    assert sorted(tuple(r) for r in spread.collect()) == whole
+
+
+@pytest.mark.parametrize("query", [book.book_at, book.bid_changes, book.quotes_with_flags])
+def test_long_and_short_connections_give_the_same(spark, odd_dir, query):
+    frames = spark.read.parquet(os.path.join(odd_dir, "frames.parquet"))
+    whole, cut = query(frames), query(frames, piece_frames=20)
+    assert cut.columns == whole.columns
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
