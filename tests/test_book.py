@@ -158,7 +158,7 @@ def test_an_emptied_book_has_no_top(spark):
     assert [r["ask"] for r in book.quote_stream(frames).orderBy("sequence").collect()] == [2.0, None]
 
 
-@pytest.mark.parametrize("query", [book.book_at, book.quote_stream, book.bid_changes, book.quotes_with_flags, book.book_depth])
+@pytest.mark.parametrize("query", [book.book_at, book.top_of_book, book.quote_stream, book.bid_changes, book.quotes_with_flags, book.book_depth])
 def test_frames_are_parsed_and_shuffled_once(spark, odd_dir, capsys, query):
     query(spark.read.parquet(os.path.join(odd_dir, "frames.parquet"))).explain()
     plan = capsys.readouterr().out
