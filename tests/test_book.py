@@ -180,3 +180,16 @@ def test_long_and_short_connections_give_the_same(spark, odd_dir, query):
     whole, cut = query(frames), query(frames, piece_frames=20)
     assert cut.columns == whole.columns
     assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_frames_after_the_last_moment_are_not_unpacked(spark, capsys):
+    """Frames made up for the test: a snapshot and two changes of its ask."""
+    bodies = ['[5,1,[["i",{"currencyPair":"A_B","orderBook":[{"2.0":"1.0"},{"1.0":"1.0"}]}]]]',
+              '[5,2,[["o",0,"2.0","3.0","1"]]]', '[5,3,[["o",0,"2.0","4.0","2"]]]']
+    frames = spark.createDataFrame([(1, 1, "A_B", None, b) for b in bodies], "conn_id long, trade_id long, pair string, received_at timestamp, body string")
+    held = book.book_after(frames, spark.createDataFrame([(1, 2, 0)], "conn_id long, sequence long, position int"))
+    assert sorted((r["side"], r["price"], r["size"]) for r in held.collect()) == [("ask", 2.0, 3.0), ("bid", 1.0, 1.0)]
+    capsys.readouterr()
+    held.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate posexplode(_messages") < plan.index("<= _last")
