@@ -193,3 +193,24 @@ def test_frames_after_the_last_moment_are_not_unpacked(spark, capsys):
     held.explain()
     plan = capsys.readouterr().out
     assert plan.index("Generate posexplode(_messages") < plan.index("<= _last")
+
+
+@pytest.mark.parametrize("query", [book.quote_stream, book.book_depth, book.quotes_with_flags])
+def test_a_message_is_no_row_before_its_replay(spark, odd_dir, capsys, query):
+    query(spark.read.parquet(os.path.join(odd_dir, "frames.parquet"))).explain()
+    assert "Generate posexplode" not in capsys.readouterr().out
+
+
+def test_replay_reads_messages_as_the_final_book_does(spark):
+    """Frames made up for the test: numbers and texts in unusual forms, and messages that are none."""
+    bodies = [
+        '[5,1,[["i",{"currencyPair":"A_B","orderBook":[{"20":"1","2e1":2.50,"x":"1","21":null},{"10":"3","1_0":"9","11d":" 4 "}]}]]]',
+        '[5,2,[["o","1","12.0","1.5d"],["o",1,"11.5",2],["o",0],"o",7,null,{"o":1},[]]]',
+        '[5,3,[["o",0,"19","Infinity"],["o",0,"19","1e-11"],["o",1,"1٢","1"],["o",0,"11.5","6"]]]']
+    frames = spark.createDataFrame([(1, 1, "A_B", None, b) for b in bodies], "conn_id long, trade_id long, pair string, received_at timestamp, body string")
+    tops = ["bid", "bid_size", "ask", "ask_size"]
+    final = book.best_levels(book.book_at(frames).filter("price IS NOT NULL")).select(*tops).collect()
+    assert [tuple(r) for r in final] == [(12.0, 1.5, 11.5, 6.0)]
+    for piece_frames in (10**9, 1):
+        quotes = book.quote_stream(frames, piece_frames=piece_frames).orderBy("sequence", "position").select(*tops).collect()
+        assert len(quotes) == 13 and quotes[-1] == final[0]
